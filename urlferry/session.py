@@ -27,10 +27,14 @@ def scratch_root(spark: SparkSession) -> str:
     if not d:
         d = spark.sparkContext.getCheckpointDir()
     if not d:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; copy jobs need a shared folder "
-            "to materialise their plans and reports"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; copy jobs need a shared folder "
+                "to materialise their plans and reports"
+            )
+        # A single-machine session: its own disk is the shared folder.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="urlferry-ckpt-"))
+        d = spark.sparkContext.getCheckpointDir()
     return d.rstrip("/")
 
 
