@@ -20,6 +20,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 
 from urlferry.functions.urls import DEFAULT_SCHEMES, clean_line
 from urlferry.plans import spread as SP
@@ -136,17 +137,34 @@ def bulk_copy(df: DataFrame, output_dir: str, *, url_col: str = "url", mode: str
     return copy_table(rows, (), on_error=on_error, **options).drop("output_dir", "mode")
 
 
+def manifest_files(spark: SparkSession, paths: str | Sequence[str]) -> list[str]:
+    """The files a PATHS argument names: each item is a path, a directory or
+    a glob; a comma-separated string is split first. Items that match
+    nothing are left out; only the file listing runs on the driver."""
+    if isinstance(paths, str):
+        paths = [p for p in paths.split(",") if p]
+    files: list[str] = []
+    for item in paths:
+        try:
+            files.extend(spark.read.text(item).inputFiles())
+        except AnalysisException:
+            continue
+    return sorted(set(files))
+
+
 def manifest_scan(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Read manifest text files, one URL per line: ``manifest_path`` and the
     cleaned ``url`` (one leading byte-order mark dropped, spaces, tabs, CR
     and LF trimmed); blank lines dropped, repeats kept.
 
     ``paths`` is a path, a glob, a comma-separated list or a list of them;
-    ``.gz`` files are decompressed by the text reader.
+    ``.gz`` files are decompressed by the text reader. Returns no rows when
+    nothing matches.
     """
-    if isinstance(paths, str):
-        paths = [p for p in paths.split(",") if p]
-    raw = spark.read.option("lineSep", "\n").text(list(paths))
+    files = manifest_files(spark, paths)
+    if not files:
+        return spark.createDataFrame([], "manifest_path string, url string")
+    raw = spark.read.option("lineSep", "\n").text(files)
     return raw.select(
         F.input_file_name().alias("manifest_path"), clean_line("value").alias("url")
     ).where(F.col("url") != "")

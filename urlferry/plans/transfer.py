@@ -104,11 +104,18 @@ def with_destination(df: DataFrame, storage_options: dict | None = None) -> Data
     return looked.unionByName(rejected)
 
 
-def with_source_size(df: DataFrame, opener=None, *, retries: int = 4, retry_wait_s: float = 1.0,
-                     timeout_s: float = 60.0, max_redirects: int = T.MAX_REDIRECTS) -> DataFrame:
-    """``source_bytes`` for the rows that need it: resume mode onto an
-    existing file. Every other row keeps a null, so no request is made."""
+def with_source_size(df: DataFrame, opener=None, *, probe: str = "needed", retries: int = 4,
+                     retry_wait_s: float = 1.0, timeout_s: float = 60.0,
+                     max_redirects: int = T.MAX_REDIRECTS) -> DataFrame:
+    """``source_bytes`` for the rows that need it. With ``probe='needed'``
+    that is resume mode onto an existing file, and every other row keeps a
+    null, so no request is made; ``probe='all'`` sizes every accepted row
+    (for dry runs that report bytes still to fetch)."""
+    if probe not in ("needed", "all"):
+        raise ValueError("probe must be 'needed' or 'all'")
     needs = (F.col("mode") == "resume") & F.coalesce(F.col("dest_exists") & ~F.col("dest_is_dir"), F.lit(False))
+    if probe == "all":
+        needs = F.col("reject_kind").isNull()
     probed = FX.source_size(df.where(needs), opener, retries=retries, retry_wait_s=retry_wait_s,
                             timeout_s=timeout_s, max_redirects=max_redirects).drop("probe_error_kind")
     rest = df.where(~needs).withColumn("source_bytes", F.lit(None).cast("bigint"))
@@ -135,13 +142,13 @@ def remaining_bytes() -> Column:
 
 def build_plan(df: DataFrame, keys: Sequence[str] = (), opener=None, *,
                allowed_schemes=DEFAULT_SCHEMES, storage_options: dict | None = None,
-               retries: int = 4, retry_wait_s: float = 1.0, timeout_s: float = 60.0,
+               probe: str = "needed", retries: int = 4, retry_wait_s: float = 1.0, timeout_s: float = 60.0,
                max_redirects: int = T.MAX_REDIRECTS) -> DataFrame:
     """The full dry-run plan of (keys, url, output_dir, mode) rows: names,
     rejections, destination status, source length where needed, action and
     start offset. Nothing is written."""
     named = name_and_check(df, keys, allowed_schemes)
     looked = with_destination(named, storage_options)
-    sized = with_source_size(looked, opener, retries=retries, retry_wait_s=retry_wait_s,
+    sized = with_source_size(looked, opener, probe=probe, retries=retries, retry_wait_s=retry_wait_s,
                              timeout_s=timeout_s, max_redirects=max_redirects)
     return decide(sized)
