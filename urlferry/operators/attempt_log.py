@@ -144,7 +144,7 @@ def retry_budget_check(log: DataFrame, max_attempts: int = 5) -> DataFrame:
     out = g.select(
         "run_id", "url",
         (F.col("n") > max_attempts).alias("too_many"),
-        ~((F.col("lo") == 1) & (F.col("hi") == F.col("n")) & (F.col("n_values") == F.col("n"))).alias("bad_numbering"),
+        (~((F.col("lo") == 1) & (F.col("hi") == F.col("n")) & (F.col("n_values") == F.col("n")))).alias("bad_numbering"),
         F.coalesce(F.col("first_ok") < F.col("last"), F.lit(False)).alias("after_success"),
         F.coalesce(F.col("first_perm") < F.col("last"), F.lit(False)).alias("after_permanent"),
     )

@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,9 @@ from urlferry.operators.attempt_log import classified
 from urlferry.tables import read_table
 
 TRAIN_BEFORE = dt.datetime(2026, 11, 1, tzinfo=dt.timezone.utc)
+# Category that stands for a missing host, scheme or worker; ML attribute
+# names may not be empty.
+NO_VALUE = "(none)"
 
 
 def _utc_hour(ts: Column) -> Column:
@@ -47,9 +51,9 @@ def attempt_failure_model(log: DataFrame, train_before: dt.datetime = TRAIN_BEFO
     Range use, UTC hour, weekday and worker; never from the outcome fields."""
     d = classified(log).select(
         "attempt_id", "started_at",
-        F.coalesce(url_host("url"), F.lit("")).alias("host"),
-        F.coalesce(url_scheme("url"), F.lit("")).alias("scheme"),
-        F.coalesce(F.col("worker"), F.lit("")).alias("worker"),
+        F.coalesce(url_host("url"), F.lit(NO_VALUE)).alias("host"),
+        F.coalesce(url_scheme("url"), F.lit(NO_VALUE)).alias("scheme"),
+        F.coalesce(F.col("worker"), F.lit(NO_VALUE)).alias("worker"),
         F.least(F.col("attempt"), F.lit(6)).cast("string").alias("attempt_s"),
         _utc_hour(F.col("started_at")).cast("string").alias("hour"),
         _utc_weekday(F.col("started_at")).cast("string").alias("weekday"),
@@ -63,7 +67,7 @@ def attempt_failure_model(log: DataFrame, train_before: dt.datetime = TRAIN_BEFO
     train = d.where(F.col("started_at") < _cutoff(train_before))
     model = pipe.fit(train)
     scored = model.transform(d.where(F.col("started_at") >= _cutoff(train_before)))
-    p = F.element_at(__import__("pyspark.ml.functions", fromlist=["vector_to_array"]).vector_to_array("probability"), 2)
+    p = F.element_at(vector_to_array("probability"), 2)
     return scored.select("attempt_id", F.least(F.greatest(p, F.lit(0.0)), F.lit(1.0)).alias("p_fail"))
 
 
@@ -76,9 +80,9 @@ def transfer_time_model(log: DataFrame, train_before: dt.datetime = TRAIN_BEFORE
     worker: a linear model of log time on log size and one-hot categories."""
     d = classified(log).where((F.col("kind") == "ok") & (F.col("elapsed_ms") > 0)).select(
         "attempt_id", "started_at",
-        F.coalesce(url_host("url"), F.lit("")).alias("host"),
-        F.coalesce(url_scheme("url"), F.lit("")).alias("scheme"),
-        F.coalesce(F.col("worker"), F.lit("")).alias("worker"),
+        F.coalesce(url_host("url"), F.lit(NO_VALUE)).alias("host"),
+        F.coalesce(url_scheme("url"), F.lit(NO_VALUE)).alias("scheme"),
+        F.coalesce(F.col("worker"), F.lit(NO_VALUE)).alias("worker"),
         F.log1p(F.col("bytes_received").cast("double")).alias("log_bytes"),
         F.log(F.col("elapsed_ms").cast("double")).alias("label"),
     )
