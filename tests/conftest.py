@@ -10,8 +10,14 @@ import os
 import tempfile
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
+from tests import openers
+
+# Python workers cannot import the tests package: send its transports by value.
+cloudpickle.register_pickle_by_value(openers)
+
 
 @pytest.fixture(scope="session")
 def spark():

@@ -51,7 +51,8 @@ def _check_mode(mode: str) -> None:
 
 
 def _check_speculation(spark: SparkSession) -> None:
-    if spark.conf.get("spark.speculation", "false").lower() == "true":
+    on = spark.sparkContext.getConf().get("spark.speculation", "false")
+    if str(on).strip().lower() == "true":
         raise ValueError("resume mode is refused under spark.speculation: two appenders corrupt a file")
 
 
