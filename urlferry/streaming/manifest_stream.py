@@ -1,4 +1,4 @@
-"""Streaming validation of manifest lines as manifest files land.
+"""Streaming jobs over manifests as they land: validation and copying.
 
 Input rows carry ``manifest_path``, ``line_no`` and the raw ``line``. Two
 queries share the source, each with its own checkpoint:
@@ -6,16 +6,24 @@ queries share the source, each with its own checkpoint:
 * invalid lines go to a quarantine Parquet table (file sink, exactly once);
 * per-manifest counts of valid, invalid and blank lines live in the state
   store and are upserted into a stored table as they change.
+
+``copy_arriving`` copies the URLs of arriving manifest text files in resume
+mode into one directory, batch by batch.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from urlferry.functions.urls import clean_line, is_valid_url, url_scheme
+from urlferry.functions.urls import clean_line, file_name, is_valid_url, unsafe_name_reason, url_scheme
+from urlferry.jobs import copy_table
 from urlferry.operators.state_table import merge_latest, read_current
+from urlferry.session import ship_package
+from urlferry.sinks import storage
 
 
 def line_kinds(lines: DataFrame) -> DataFrame:
@@ -65,3 +73,124 @@ def manifest_counts(stream: DataFrame, table_path: str, checkpoint: str,
 
 def manifest_counts_table(spark: SparkSession, table_path: str) -> DataFrame:
     return read_current(spark, table_path).select("manifest_path", "n_valid", "n_invalid", "n_blank")
+
+
+# ----------------------------------------------------------------- copying
+
+CLAIM_COLUMNS = ("url", "file_name", "landed_at")
+
+
+def arriving_urls(text_stream: DataFrame) -> DataFrame:
+    """URL lines of a text-file stream: ``manifest_path``, the clean ``url``
+    and ``landed_at``, the manifest file's modification time. Blank lines
+    are dropped."""
+    rows = text_stream.select(
+        F.col("_metadata.file_path").alias("manifest_path"),
+        F.col("_metadata.file_modification_time").alias("landed_at"),
+        clean_line("value").alias("url"),
+    )
+    return rows.where(F.col("url") != "")
+
+
+def _claims(rows: DataFrame) -> DataFrame:
+    """Distinct valid URLs with a safe name, per manifest, with the
+    manifest file's modification time."""
+    valid = rows.where(is_valid_url("url")).withColumn("file_name", file_name("url"))
+    valid = valid.where(unsafe_name_reason("file_name").isNull())
+    return valid.groupBy("url", "file_name", "manifest_path").agg(F.min("landed_at").alias("landed_at"))
+
+
+def _contested(claims: DataFrame) -> DataFrame:
+    """Names claimed by more than one distinct URL."""
+    return (
+        claims.groupBy("file_name").agg(F.count_distinct("url").alias("n"))
+        .where(F.col("n") > 1).select("file_name")
+    )
+
+
+def _move_aside(names: DataFrame, output_dir: str, aside_dir: str) -> int:
+    """Move ``output_dir/<file_name>`` into ``aside_dir`` for every name of
+    ``names``; names whose file is absent are left alone. Runs in tasks."""
+    import pyarrow as pa
+
+    opts = storage.WriteOptions()
+
+    def run(batches):
+        fs, base = storage.resolve(output_dir, opts)
+        afs, abase = storage.resolve(aside_dir, opts)
+        made = False
+        n = 0
+        for batch in batches:
+            for name in batch.column("file_name").to_pylist():
+                src = storage.child(base, name)
+                (exists, _, is_dir), = storage.stat(fs, [src])
+                if not exists or is_dir:
+                    continue
+                if not made:
+                    afs.create_dir(abase, recursive=True)
+                    made = True
+                fs.move(src, storage.child(abase, name))
+                n += 1
+        yield pa.RecordBatch.from_pylist([{"n": n}], schema=pa.schema([("n", pa.int64())]))
+
+    got = names.select("file_name").mapInArrow(run, "n long").agg(F.sum("n")).collect()
+    return int(got[0][0] or 0)
+
+
+def copy_arriving(text_stream: DataFrame, output_dir: str, state_dir: str, checkpoint: str,
+                  opener=None, trigger: dict | None = None, **copy_options) -> StreamingQuery:
+    """Copy the URLs of manifests as they arrive, in resume mode, into one
+    flat ``output_dir``.
+
+    Per micro-batch: the batch's URL claims are stored under
+    ``state_dir/claims``; URLs whose name no other URL has claimed so far
+    are copied (a URL listed again is skipped once complete); the report is
+    stored under ``state_dir/reports``. A name first contested by this batch
+    loses the file an earlier batch wrote for it: the file is moved aside to
+    ``state_dir/contested`` rather than left under an ambiguous name. Both
+    stores are written per batch id, so a batch replayed after a restart
+    replaces its own output and counts nothing twice.
+    """
+    spark = text_stream.sparkSession
+    ship_package(spark)
+    urls = arriving_urls(text_stream)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        # Each attempt at a batch writes under its own name, so a replay
+        # never meets a half-written leftover; repeats are harmless because
+        # claims are counted by distinct URL and reports by distinct URL.
+        attempt = uuid.uuid4().hex
+        mine_path = f"{state_dir}/claims/batch={batch_id}/attempt={attempt}"
+        _claims(batch).write.mode("errorifexists").parquet(mine_path)
+        mine = spark.read.parquet(mine_path)
+        everything = spark.read.parquet(f"{state_dir}/claims").where(F.col("batch") <= batch_id)
+        contested = _contested(everything.join(mine.select("file_name").distinct(), "file_name"))
+        earlier = everything.where(F.col("batch") < batch_id)
+        was_free = earlier.join(_contested(earlier), "file_name", "left_anti").select("file_name").distinct()
+        newly = contested.join(was_free, "file_name")
+        _move_aside(newly, output_dir, f"{state_dir}/contested/batch={batch_id}/attempt={attempt}")
+        todo = mine.join(contested, "file_name", "left_anti").select(
+            "url", F.lit(output_dir).alias("output_dir"), F.lit("resume").alias("mode"))
+        copy_table(todo, (), opener, report_path=f"{state_dir}/reports/batch={batch_id}/attempt={attempt}",
+                   **copy_options)
+
+    writer = urls.writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink)
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
+
+
+def copied_files(spark: SparkSession, state_dir: str, landings: DataFrame | None = None) -> DataFrame:
+    """URLs copied by ``copy_arriving`` whose name no other URL claimed in
+    all input so far: url, file_name and first_landed_at.
+
+    ``landings`` (manifest_path, landed_at), when given, supplies exact
+    landing times of the manifest files (as named by the stream); otherwise
+    the files' modification times are used.
+    """
+    claims = spark.read.parquet(f"{state_dir}/claims")
+    if landings is not None:
+        claims = claims.drop("landed_at").join(landings.select("manifest_path", "landed_at"), "manifest_path", "left")
+    first = claims.groupBy("url", "file_name").agg(F.min("landed_at").alias("first_landed_at"))
+    free = first.join(_contested(claims), "file_name", "left_anti")
+    reports = spark.read.parquet(f"{state_dir}/reports")
+    ok = reports.where(F.col("status").isin("ok", "skipped")).select("url").distinct()
+    return free.join(ok, "url").select("url", "file_name", "first_landed_at")
