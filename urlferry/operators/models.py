@@ -11,9 +11,11 @@ import datetime as dt
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import MulticlassClassificationEvaluator, RegressionEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
+from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +27,10 @@ TRAIN_BEFORE = dt.datetime(2026, 11, 1, tzinfo=dt.timezone.utc)
 # Category that stands for a missing host, scheme or worker; ML attribute
 # names may not be empty.
 NO_VALUE = "(none)"
+# Regularisation strengths tried for the failure model.
+REG_GRID = (0.03, 0.1, 0.3, 1.0)
+# Regularisation strengths tried for the duration model.
+TIME_REG_GRID = (0.0, 0.1, 1.0, 10.0)
 
 
 def _utc_hour(ts: Column) -> Column:
@@ -62,10 +68,17 @@ def attempt_failure_model(log: DataFrame, train_before: dt.datetime = TRAIN_BEFO
     )
     cats = ["host", "scheme", "worker", "attempt_s", "hour", "weekday", "no_range"]
     idx, enc, vecs = _categorical(cats)
-    lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, elasticNetParam=0.0, maxIter=100)
+    lr = LogisticRegression(featuresCol="features", labelCol="label", elasticNetParam=0.0, maxIter=100)
     pipe = Pipeline(stages=idx + [enc, VectorAssembler(inputCols=vecs, outputCol="features"), lr])
+    # Most inputs carry little signal; the regularisation is chosen on a
+    # held-out part of the training period by log loss.
+    grid = ParamGridBuilder().addGrid(lr.regParam, list(REG_GRID)).build()
+    search = TrainValidationSplit(
+        estimator=pipe, estimatorParamMaps=grid, trainRatio=0.8, seed=7,
+        evaluator=MulticlassClassificationEvaluator(labelCol="label", metricName="logLoss"),
+    )
     train = d.where(F.col("started_at") < _cutoff(train_before))
-    model = pipe.fit(train)
+    model = search.fit(train).bestModel
     scored = model.transform(d.where(F.col("started_at") >= _cutoff(train_before)))
     p = F.element_at(vector_to_array("probability"), 2)
     return scored.select("attempt_id", F.least(F.greatest(p, F.lit(0.0)), F.lit(1.0)).alias("p_fail"))
@@ -77,22 +90,37 @@ def attempt_failure_model_from_tables(spark: SparkSession, tables_dir: str) -> D
 
 def transfer_time_model(log: DataFrame, train_before: dt.datetime = TRAIN_BEFORE) -> DataFrame:
     """Duration of a successful transfer from its size, host, scheme and
-    worker: a linear model of log time on log size and one-hot categories."""
+    worker: a robust (Huber) linear model of log duration on log size, size
+    and one-hot categories. The regularisation is chosen on a held-out part
+    of the training period by mean absolute error of log duration, the
+    quality measure of the estimate."""
     d = classified(log).where((F.col("kind") == "ok") & (F.col("elapsed_ms") > 0)).select(
         "attempt_id", "started_at",
         F.coalesce(url_host("url"), F.lit(NO_VALUE)).alias("host"),
         F.coalesce(url_scheme("url"), F.lit(NO_VALUE)).alias("scheme"),
         F.coalesce(F.col("worker"), F.lit(NO_VALUE)).alias("worker"),
         F.log1p(F.col("bytes_received").cast("double")).alias("log_bytes"),
+        (F.col("bytes_received").cast("double") / 1e6).alias("mbytes"),
         F.log(F.col("elapsed_ms").cast("double")).alias("label"),
     )
     cats = ["host", "scheme", "worker"]
     idx, enc, vecs = _categorical(cats)
-    lr = LinearRegression(featuresCol="features", labelCol="label", regParam=0.01, loss="huber")
-    pipe = Pipeline(stages=idx + [enc, VectorAssembler(inputCols=["log_bytes"] + vecs, outputCol="features"), lr])
-    model = pipe.fit(d.where(F.col("started_at") < _cutoff(train_before)))
+    lr = LinearRegression(featuresCol="features", labelCol="label", loss="huber", epsilon=1.05)
+    pipe = Pipeline(stages=idx + [enc, VectorAssembler(inputCols=["log_bytes", "mbytes"] + vecs, outputCol="features"), lr])
+    grid = ParamGridBuilder().addGrid(lr.regParam, list(TIME_REG_GRID)).build()
+    search = TrainValidationSplit(
+        estimator=pipe, estimatorParamMaps=grid, trainRatio=0.8, seed=7,
+        evaluator=RegressionEvaluator(labelCol="label", metricName="mae"),
+    )
+    train = d.where(F.col("started_at") < _cutoff(train_before))
+    model = search.fit(train).bestModel
+    # Absolute error is least at the median: shift by the median training
+    # residual (an approximate quantile, one aggregate pass).
+    shift = model.transform(train).agg(
+        F.percentile_approx(F.col("label") - F.col("prediction"), 0.5, 10000)
+    ).first()[0] or 0.0
     scored = model.transform(d.where(F.col("started_at") >= _cutoff(train_before)))
-    return scored.select("attempt_id", F.exp(F.col("prediction")).alias("pred_ms"))
+    return scored.select("attempt_id", F.exp(F.col("prediction") + F.lit(shift)).alias("pred_ms"))
 
 
 def transfer_time_model_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
