@@ -277,3 +277,16 @@ def test_resume_is_refused_under_speculation():
 
     with pytest.raises(ValueError):
         J._check_speculation(Session())
+
+
+def test_name_longer_than_the_file_system_allows(spark, workdir):
+    # A made-up signed query string that makes the name 300+ bytes long.
+    url = "http://h.test/get?id=1&sig=" + "ab" * 150
+    ok = "http://h.test/fine.bin"
+    opener = MemoryOpener({url: b"data", ok: b"fine"})
+    out = os.path.join(workdir, "out")
+    rows = _by_url(J.bulk_copy(_urls(spark, [url, ok]), out, mode="resume", opener=opener,
+                               retry_wait_s=0, on_error="report"))
+    assert (rows[url]["action"], rows[url]["status"], rows[url]["error_kind"]) == ("create", "failed", "io")
+    assert rows[ok]["status"] == "ok"
+    assert os.listdir(out) == ["fine.bin"]

@@ -7,6 +7,7 @@ URIs, because file names may hold '?', '#', '%' or ':'.
 
 from __future__ import annotations
 
+import errno
 import urllib.parse
 from dataclasses import dataclass, field
 
@@ -51,16 +52,31 @@ def child(base: str, name: str) -> str:
     return f"{base}/{name}"
 
 
+def _one(info) -> tuple[bool, int | None, bool | None]:
+    if info.type == pafs.FileType.NotFound:
+        return (False, None, None)
+    if info.type == pafs.FileType.Directory:
+        return (True, 0, True)
+    return (True, int(info.size or 0), False)
+
+
 def stat(fs: pafs.FileSystem, paths: list[str]) -> list[tuple[bool, int | None, bool | None]]:
-    """(exists, size, is_dir) of many paths in one batched call."""
+    """(exists, size, is_dir) of many paths in one batched call. When the
+    batch fails, paths are looked up one by one; a name the file system
+    cannot hold (too long) cannot exist there and counts as absent."""
+    try:
+        return [_one(info) for info in fs.get_file_info(paths)]
+    except OSError:
+        pass
     out = []
-    for info in fs.get_file_info(paths):
-        if info.type == pafs.FileType.NotFound:
-            out.append((False, None, None))
-        elif info.type == pafs.FileType.Directory:
-            out.append((True, 0, True))
-        else:
-            out.append((True, int(info.size or 0), False))
+    for p in paths:
+        try:
+            out.append(_one(fs.get_file_info(p)))
+        except OSError as e:
+            if errno.ENAMETOOLONG in (getattr(e, "errno", None),) or "name too long" in str(e).lower():
+                out.append((False, None, None))
+            else:
+                raise
     return out
 
 
