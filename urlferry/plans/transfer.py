@@ -2,7 +2,8 @@
 
 The plan is built from native Column expressions and one aggregate; only
 the two look-ups (destination status, and the source length where a resume
-needs it) run Python, as ``mapInArrow`` steps over the rows that need them.
+needs it) run Python, as ``mapInArrow`` steps in one pass over all rows;
+rows that need no look-up pass through with nulls and cost no request.
 
 Input rows carry grouping ``keys`` (for example a run id), ``url``,
 ``output_dir`` and ``mode``. Rejections, first that applies:
@@ -95,13 +96,14 @@ def plan_action(mode: Column, exists: Column, is_dir: Column, k: Column, n: Colu
 
 
 def with_destination(df: DataFrame, storage_options: dict | None = None) -> DataFrame:
-    """Destination status of the accepted rows; rejected rows get nulls."""
-    ok = df.where(F.col("reject_kind").isNull())
-    looked = FX.destination_status(ok, storage_options=storage_options)
-    rejected = df.where(F.col("reject_kind").isNotNull()).select(
-        "*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in FX.STATUS_FIELDS]
-    )
-    return looked.unionByName(rejected)
+    """Destination status of the accepted rows; rejected rows get nulls.
+
+    One pass over all rows: a rejected row's name is masked, so the look-up
+    leaves it null. Splitting the rows and taking a union would run the
+    whole upstream plan once per branch.
+    """
+    masked = df.withColumn("_look_name", F.when(F.col("reject_kind").isNull(), F.col("file_name")))
+    return FX.destination_status(masked, name_col="_look_name", storage_options=storage_options).drop("_look_name")
 
 
 def with_source_size(df: DataFrame, opener=None, *, probe: str = "needed", retries: int = 4,
@@ -116,10 +118,9 @@ def with_source_size(df: DataFrame, opener=None, *, probe: str = "needed", retri
     needs = (F.col("mode") == "resume") & F.coalesce(F.col("dest_exists") & ~F.col("dest_is_dir"), F.lit(False))
     if probe == "all":
         needs = F.col("reject_kind").isNull()
-    probed = FX.source_size(df.where(needs), opener, retries=retries, retry_wait_s=retry_wait_s,
-                            timeout_s=timeout_s, max_redirects=max_redirects).drop("probe_error_kind")
-    rest = df.where(~needs).withColumn("source_bytes", F.lit(None).cast("bigint"))
-    return probed.unionByName(rest)
+    flagged = df.withColumn("_needs_size", F.coalesce(needs, F.lit(False)))
+    return FX.source_size(flagged, opener, only_col="_needs_size", retries=retries, retry_wait_s=retry_wait_s,
+                          timeout_s=timeout_s, max_redirects=max_redirects).drop("probe_error_kind", "_needs_size")
 
 
 def decide(df: DataFrame) -> DataFrame:

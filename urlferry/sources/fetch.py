@@ -80,18 +80,27 @@ def url_fetch(df: DataFrame, opener=None, *, url_col: str = "url", retries: int
     return df.mapInArrow(run, StructType(list(df.schema.fields) + FETCH_FIELDS))
 
 
-def source_size(df: DataFrame, opener=None, *, url_col: str = "url", retries: int = 4,
-                retry_wait_s: float = 1.0, timeout_s: float = 60.0,
+def source_size(df: DataFrame, opener=None, *, url_col: str = "url", only_col: str | None = None,
+                retries: int = 4, retry_wait_s: float = 1.0, timeout_s: float = 60.0,
                 max_redirects: int = T.MAX_REDIRECTS) -> DataFrame:
     """Add ``source_bytes``, the advertised length (null when unknown or not
-    served), and ``probe_error_kind``; no payload is kept."""
+    served), and ``probe_error_kind``; no payload is kept.
+
+    With ``only_col``, a boolean column, rows where it is not true keep
+    nulls and make no request, so one pass serves a mix of rows.
+    """
     opener = opener or T.UrlOpener()
     schema = _arrow(PROBE_FIELDS)
 
     def run(batches):
         for batch in batches:
             out = []
-            for url in batch.column(url_col).to_pylist():
+            urls = batch.column(url_col).to_pylist()
+            wanted = batch.column(only_col).to_pylist() if only_col else [True] * len(urls)
+            for url, want in zip(urls, wanted):
+                if not want:
+                    out.append({"source_bytes": None, "probe_error_kind": None})
+                    continue
                 try:
                     n, _ = T.probe_length(opener, url, retries=retries, retry_wait_s=retry_wait_s,
                                           timeout=timeout_s, max_redirects=max_redirects)
