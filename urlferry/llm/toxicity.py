@@ -187,11 +187,20 @@ def drop_toxic(df: DataFrame, model: ToxicityModel, text_col: str = "text", leas
     return model.score(df, text_col).where(F.col("score") < least).select("row.*")
 
 
+def held_out(doc_id: Column) -> Column:
+    """Whether a document's label is kept from training, to measure the model on."""
+    return remainder(doc_id, 4).eqNullSafe(2)
+
+
+def training_labels(labels: DataFrame) -> DataFrame:
+    """The labels of documents that aren't held out."""
+    return labels.where(~held_out(F.col("doc_id")))
+
+
 def document_toxicity_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of every document, from labels of documents that aren't ``held_out``."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    held_out = remainder(F.col("doc_id"), 4) == 2
-    model = fit_toxicity(docs, read_table(spark, tables_dir, "labels").where(~held_out))
+    model = fit_toxicity(docs, training_labels(read_table(spark, tables_dir, "labels")))
     return model.score(docs).select(
-        "row.doc_id", remainder(F.col("row.doc_id"), 4).eqNullSafe(2).alias("held_out"), "score",
+        "row.doc_id", held_out(F.col("row.doc_id")).alias("held_out"), "score",
         (F.col("score") >= TOXIC).cast("int").alias("predicted"))
