@@ -16,7 +16,7 @@ from urlferry.session import materialize
 from urlferry.tables import read_table
 
 #: The leading bits of a document's draw that pick its bin.
-BIN_BITS = 16
+BIN_BITS = 12
 
 
 def word_count(text: Column) -> Column:
