@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import string
 from collections.abc import Callable
 
 import numpy as np
@@ -12,6 +13,10 @@ from urlferry.llm.columns import named
 from urlferry.session import materialize
 
 
+#: What may stand around a word.
+MARKS = string.punctuation + "«»“”„‘’¿¡…–—·"
+
+
 def remainder(doc_id: Column, divisor: int) -> Column:
     """CRC-32 of an id's text, modulo ``divisor``: splits documents the same way on every run."""
     return F.crc32(doc_id.cast("string").cast("binary")) % divisor
@@ -42,19 +47,17 @@ class TokenTable(dict):
 
     SIZE = 1 << 17
 
-    def __init__(self, width: int, describe: Callable[[str], np.ndarray]) -> None:
+    def __init__(self, width: int, describe: Callable[[list[str]], np.ndarray | list]) -> None:
         super().__init__()
         self.describe = describe
         self.rows = np.zeros((self.SIZE, width), dtype=np.float32)
 
-    def __missing__(self, token: str) -> int:
-        at = len(self)
-        self.rows[at] = self.describe(token)
-        self[token] = at
-        return at
-
     def places(self, tokens: list[str]) -> np.ndarray:
         """Places in ``rows`` of up to ``SIZE`` tokens, valid until the next call."""
         if len(self) + len(tokens) > self.SIZE:
             self.clear()
+        if new := [t for t in set(tokens) if t not in self]:
+            places = range(len(self), len(self) + len(new))
+            self.rows[places.start:places.stop] = self.describe(new)
+            self.update(zip(new, places))
         return np.fromiter(map(self.__getitem__, tokens), dtype=np.int64, count=len(tokens))

@@ -9,7 +9,6 @@ probabilities.
 
 from __future__ import annotations
 
-import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -20,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from urlferry.llm.labelled import TokenTable, labelled_sample, remainder
+from urlferry.llm.labelled import MARKS, TokenTable, labelled_sample, remainder
 from urlferry.session import ship_package
 from urlferry.tables import read_table
 
@@ -29,46 +28,53 @@ SAMPLE = 10_000
 #: Length of a word vector, and the number of hashed units that have one.
 WIDTH, UNITS = 64, 1 << 14
 HIDDEN, EPOCHS, SEED = 32, 60, 7
-EDGES = re.compile(r"^([\W_]*)(.*?)([\W_]*)$", re.DOTALL)
 #: The unit of a word that repeats the one before it.
 REPEATED = "<again>"
 
 
 @lru_cache(maxsize=1 << 17)
 def units(token: str) -> tuple[int, ...]:
-    """A token's hashed units: the word in lower case, its marks before and after, and its shape."""
-    before, word, after = EDGES.match(token).groups()
-    shape = "<upper>" if len(word) > 1 and word.isupper() else "<digits>" if word.isdigit() else "<mixed>" if not word.isalpha() else ""
+    """A token's five hashed units: the word in lower case, the marks before and after it, its shape and length.
+
+    ``UNITS`` stands for a unit that the token lacks.
+    """
+    word = token.strip(MARKS)
+    before, _, after = token.partition(word) if word else (token, "", "")
+    shape = ""
+    if not word.islower():
+        shape = "<upper>" if len(word) > 1 and word.isupper() else "<digits>" if word.isdigit() else "<other>" if not word.isalpha() else ""
     parts = (word.lower(), before and before + "<", after and ">" + after, shape, f"<{min(len(word), 20)}>")
-    return tuple(zlib.crc32(p.encode("utf-8", "replace")) % UNITS for p in parts if p)
+    return tuple(zlib.crc32(p.encode("utf-8", "replace")) % UNITS if p else UNITS for p in parts)
 
 
 def index_vectors() -> np.ndarray:
-    """The fixed random vectors of all units: a few entries of +1 and -1 each."""
+    """The fixed random vectors of all units, a few entries of +1 and -1 each, and a zero one for lacking units."""
     rng = np.random.default_rng(SEED)
-    return rng.choice(np.array([-1, 0, 1], dtype=np.float32), size=(UNITS, WIDTH), p=[0.05, 0.9, 0.05])
+    vectors = rng.choice(np.array([-1, 0, 1], dtype=np.float32), size=(UNITS, WIDTH), p=[0.05, 0.9, 0.05])
+    return np.vstack([vectors, np.zeros((1, WIDTH), dtype=np.float32)])
 
 
 def word_vectors(sample: DataFrame) -> np.ndarray:
     """One unit-length vector per unit: its own random vector plus those of its neighbours in the texts."""
     def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         fixed = index_vectors()
-        total = np.zeros((UNITS, WIDTH), dtype=np.float32)
+        total = np.zeros((UNITS + 1, WIDTH), dtype=np.float32)
         for batch in batches:
             for text in batch["text"]:
-                tokens = [units(t) for t in text.split()]
-                if not tokens:
+                tokens = np.array([units(t) for t in text.split()], dtype=np.int64)
+                if not len(tokens):
                     continue
-                each = np.array([fixed[list(u)].sum(axis=0) for u in tokens])
+                each = fixed[tokens].sum(axis=1)
                 around = np.zeros_like(each)
                 around[1:] += each[:-1]
                 around[:-1] += each[1:]
-                np.add.at(total, np.concatenate(tokens), np.repeat(around, [len(u) for u in tokens], axis=0))
+                np.add.at(total, tokens.ravel(), np.repeat(around, tokens.shape[1], axis=0))
         yield pd.DataFrame({"total": [total.tobytes()]})
 
-    learned = np.zeros((UNITS, WIDTH), dtype=np.float32)
+    learned = np.zeros((UNITS + 1, WIDTH), dtype=np.float32)
     for row in sample.select("text").coalesce(8).mapInPandas(add, "total binary").toLocalIterator():
-        learned += np.frombuffer(row.total, dtype=np.float32).reshape(UNITS, WIDTH)
+        learned += np.frombuffer(row.total, dtype=np.float32).reshape(learned.shape)
+    learned[UNITS] = 0
     learned /= np.linalg.norm(learned, axis=1, keepdims=True) + 1e-6
     fixed = index_vectors()
     vectors = learned + fixed / (np.linalg.norm(fixed, axis=1, keepdims=True) + 1e-6)
@@ -87,7 +93,7 @@ def pool(text: str, table: TokenTable, again: np.ndarray) -> np.ndarray:
 
 
 def _pooler(vectors: np.ndarray) -> tuple[TokenTable, np.ndarray]:
-    return TokenTable(WIDTH, lambda t: vectors[list(units(t))].sum(axis=0)), vectors[zlib.crc32(REPEATED.encode()) % UNITS]
+    return TokenTable(WIDTH, lambda tokens: vectors[np.array([units(t) for t in tokens])].sum(axis=1)), vectors[zlib.crc32(REPEATED.encode()) % UNITS]
 
 
 @dataclass

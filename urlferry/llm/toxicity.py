@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from urlferry.llm.columns import named
-from urlferry.llm.labelled import TokenTable, labelled_sample, remainder
+from urlferry.llm.labelled import MARKS, TokenTable, labelled_sample, remainder
 from urlferry.session import ship_package
 from urlferry.tables import read_table
 
@@ -41,31 +41,30 @@ SECOND_PERSON = frozenset(
 #: Characters that stand for letters in obfuscated words.
 DISGUISES = str.maketrans("013457@$!|", "oieastasil")
 INNER = re.compile(r"[^\W\d_][\d@$!|*.\-_]+[^\W\d_]")
-EDGES = re.compile(r"^[\W_]+|[\W_]+$")
+OTHERS, STRETCHED = re.compile(r"[\W\d_]+"), re.compile(r"([^\W\d_])\1\1")
 
 FEATURES = (
     "lexicon_weight", "lexicon_rate", "lexicon_total", "lexicon_top", "lexicon_near_person", "person_rate", "capitals", "shouted",
     "punctuation", "exclamation", "obfuscated", "obfuscated_hits", "stretched", "log_words")
 
 
-def stem(token: str) -> tuple[str, bool]:
+def stem(word: str) -> tuple[str, bool]:
     """The first letters of a word, in lower case and without disguise; and whether it was disguised."""
-    word = EDGES.sub("", token).lower()
-    if INNER.search(word):
-        return re.sub(r"[\W\d_]+", "", word.translate(DISGUISES))[:STEM], True
+    word = word.lower()
+    if not word.isalpha() and INNER.search(word):
+        return OTHERS.sub("", word.translate(DISGUISES))[:STEM], True
     return word[:STEM], False
 
 
-def describe(token: str, lexicon: dict[str, float]) -> np.ndarray:
+def describe(token: str, lexicon: dict[str, float]) -> tuple:
     """Numbers of one token, which :func:`features` sums up."""
-    root, disguised = stem(token)
+    word = token.strip(MARKS)
+    root, disguised = stem(word)
     weight = lexicon.get(root, 0.0)
-    letters = sum(map(str.isalpha, token))
-    upper = sum(map(str.isupper, token))
-    return np.array([
-        weight, weight > 0, EDGES.sub("", token).lower() in SECOND_PERSON, letters, upper, letters > 2 and upper == letters,
-        len(token) - letters, token.count("!"), disguised, disguised and weight > 0,
-        re.search(r"([^\W\d_])\1\1", token) is not None], dtype=np.float32)
+    letters = len(word) if word.isalpha() else sum(map(str.isalpha, word))
+    upper = 0 if word.islower() else letters if word.isupper() else sum(map(str.isupper, word))
+    return (weight, weight > 0, word.lower() in SECOND_PERSON, letters, upper, upper == letters > 2, len(token) - letters,
+            token.count("!"), disguised, disguised and weight > 0, STRETCHED.search(word) is not None)
 
 
 def features(text: str, table: TokenTable) -> list[float]:
@@ -91,7 +90,7 @@ def features(text: str, table: TokenTable) -> list[float]:
 def text_features(text: Column, lexicon: dict[str, float]) -> Column:
     """:func:`features` of a text column as an array; a null text is empty."""
     def rows(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        table = TokenTable(11, lambda token: describe(token, lexicon))
+        table = TokenTable(11, lambda tokens: [describe(t, lexicon) for t in tokens])
         for texts in batches:
             yield pd.Series([features(t or "", table) for t in texts], dtype=object)
 
@@ -110,7 +109,7 @@ def learn_lexicon(sample: DataFrame) -> dict[str, float]:
             for text, label in zip(batch["text"], batch["label"]):
                 counts: dict[str, int] = {}
                 for token in text.split():
-                    root = stem(token)[0]
+                    root = stem(token.strip(MARKS))[0]
                     if len(root) > 2:
                         counts[root] = counts.get(root, 0) + 1
                 for root, n in counts.items():
