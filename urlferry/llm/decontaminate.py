@@ -77,7 +77,7 @@ def _filter(tokens: DataFrame) -> np.ndarray:
         yield pd.DataFrame({"bits": [np.packbits(marked).tobytes()]})
 
     bits = np.zeros(2**FILTER_BITS // 8, dtype=np.uint8)
-    for row in tokens.select("token").coalesce(4).mapInPandas(mark, "bits binary").toLocalIterator():
+    for row in tokens.select("token").coalesce(4).mapInPandas(mark, "bits binary").collect():
         bits |= np.frombuffer(row.bits, dtype=np.uint8)
     return bits
 

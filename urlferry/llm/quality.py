@@ -72,7 +72,7 @@ def word_vectors(sample: DataFrame) -> np.ndarray:
         yield pd.DataFrame({"total": [total.tobytes()]})
 
     learned = np.zeros((UNITS + 1, WIDTH), dtype=np.float32)
-    for row in sample.select("text").coalesce(8).mapInPandas(add, "total binary").toLocalIterator():
+    for row in sample.select("text").coalesce(8).mapInPandas(add, "total binary").collect():
         learned += np.frombuffer(row.total, dtype=np.float32).reshape(learned.shape)
     learned[UNITS] = 0
     learned /= np.linalg.norm(learned, axis=1, keepdims=True) + 1e-6

@@ -156,9 +156,11 @@ def document_secrets_from_tables(spark: SparkSession, tables_dir: str) -> DataFr
         return F.array_join(F.transform(
             spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
 
+    def number(kind: str) -> Column:
+        return F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
     return docs.select(
-        "doc_id",
-        *[F.size(F.filter("found", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k, *_ in FORMATS],
+        "doc_id", *[number(kind) for kind, *_ in FORMATS],
         F.sha2(listed(known), 256).alias("base_sha256"),
         listed(F.col("found")).alias("spans"),
     )
