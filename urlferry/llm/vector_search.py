@@ -138,7 +138,7 @@ def nearest_vectors(df: DataFrame, is_query: Column, k: int, id_col: str = "vec_
     counts, asked = np.zeros(shape, dtype=np.int64), np.zeros(shape, dtype=np.int64)
     for r in entries.groupBy("cell").agg(F.count("*").alias("n"), F.count_if("is_query").alias("q")).collect():  # one row per cell
         counts.flat[r.cell], asked.flat[r.cell] = r.n, r.q
-    wanted = share * counts.sum()
+    wanted = max(share * counts.sum(), k + 1)  # itself and enough others
     before = np.cumsum(counts.ravel()) - counts.ravel()
     first, last = before // BLOCK, (before + np.maximum(counts.ravel(), 1) - 1) // BLOCK
 
