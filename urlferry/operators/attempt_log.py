@@ -10,12 +10,14 @@ on partial aggregation, so a hot host never lands whole in one task.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from urlferry.functions.attempts import attempt_kind, ended_at, error_signature, is_retryable
-from urlferry.functions.urls import url_host, url_scheme
+from urlferry.functions.urls import url_host
 from urlferry.session import scratch_path
 from urlferry.tables import read_table
 
@@ -498,17 +500,17 @@ def approx_elapsed_percentiles_from_tables(spark: SparkSession, tables_dir: str)
 
 
 def approx_top_hosts(log: DataFrame, min_share: float = 0.045) -> DataFrame:
-    """Heavy-hitter hosts by attempt count.
+    """Hosts with at least ``min_share`` of all attempts, and their shares.
 
-    Counting per host is one pass with map-side partial aggregation, so
-    memory per task is bounded by the hosts it sees, not by the attempts.
-    The shares are exact; hosts at or above ``min_share`` are reported.
+    One pass keeps a heavy-hitter sketch and the total per task; its size
+    depends on ``min_share`` alone. A share is too large by ``min_share`` / 100
+    at most, and no such host is missed.
     """
     d = with_host(dedupe_attempts(log).select("attempt_id", "url")).where(F.col("host").isNotNull())
-    per_host = d.groupBy("host").agg(F.count("*").alias("n"))
-    total = F.sum("n").over(Window.partitionBy(F.lit(0)))
-    shares = per_host.select("host", (F.col("n") / total).alias("share_est"))
-    return shares.where(F.col("share_est") >= min_share)
+    most = math.ceil(1 / min_share)
+    top = d.agg(F.expr(f"approx_top_k(host, {most}, {1 << (200 * most).bit_length()})").alias("top"), F.count("*").alias("total"))
+    shares = top.select(F.explode("top").alias("t"), "total").select("t.item", (F.col("t.count") / F.col("total")).alias("share_est"))
+    return shares.where(F.col("share_est") >= min_share).withColumnRenamed("item", "host")
 
 
 def approx_top_hosts_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -547,11 +549,3 @@ SELECT run_id, (row_number() OVER (PARTITION BY run_id ORDER BY url))::INTEGER A
 def retry_failed_manifest_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     log = read_table(spark, tables_dir, "fetch_attempts")
     return retry_failed_manifest(log, out_dir=scratch_path(spark, "retry-manifests"))
-
-
-def utc_hour(ts: Column) -> Column:
-    return (F.pmod(F.unix_seconds(ts), F.lit(86400)) / 3600).cast("int")
-
-
-def scheme_of(url: Column) -> Column:
-    return url_scheme(url)

@@ -1,8 +1,9 @@
 """Models learned from the transfer log, for scheduling and run estimates.
 
 Both are Spark ML pipelines trained on attempts before a cut-off instant and
-applied to the attempts after it. Categorical inputs are indexed and one-hot
-encoded; unseen categories fall into a shared bucket.
+applied to the attempts after it. Inputs are hashed into a vector of fixed
+width, so the models don't grow with the number of hosts and need no list of
+them.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ import datetime as dt
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator, RegressionEvaluator
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
@@ -24,9 +25,10 @@ from urlferry.operators.attempt_log import classified
 from urlferry.tables import read_table
 
 TRAIN_BEFORE = dt.datetime(2026, 11, 1, tzinfo=dt.timezone.utc)
-# Category that stands for a missing host, scheme or worker; ML attribute
-# names may not be empty.
+# Category that stands for a missing host, scheme or worker.
 NO_VALUE = "(none)"
+# Width of the hashed inputs.
+WIDTH = 1 << 12
 # Regularisation strengths tried for the failure model.
 REG_GRID = (0.03, 0.1, 0.3, 1.0)
 # Regularisation strengths tried for the duration model.
@@ -42,10 +44,9 @@ def _utc_weekday(ts: Column) -> Column:
     return F.pmod(F.floor(F.unix_seconds(ts) / 86400) + 3, F.lit(7)).cast("int")
 
 
-def _categorical(cols: list[str]):
-    idx = [StringIndexer(inputCol=c, outputCol=f"{c}_i", handleInvalid="keep", stringOrderType="alphabetAsc") for c in cols]
-    enc = OneHotEncoder(inputCols=[f"{c}_i" for c in cols], outputCols=[f"{c}_v" for c in cols], handleInvalid="keep")
-    return idx, enc, [f"{c}_v" for c in cols]
+def _hasher(cols: list[str]) -> FeatureHasher:
+    """Texts count as categories, numbers as they are."""
+    return FeatureHasher(inputCols=cols, outputCol="features", numFeatures=WIDTH)
 
 
 def _cutoff(train_before: dt.datetime) -> Column:
@@ -60,16 +61,16 @@ def attempt_failure_model(log: DataFrame, train_before: dt.datetime = TRAIN_BEFO
         F.coalesce(url_host("url"), F.lit(NO_VALUE)).alias("host"),
         F.coalesce(url_scheme("url"), F.lit(NO_VALUE)).alias("scheme"),
         F.coalesce(F.col("worker"), F.lit(NO_VALUE)).alias("worker"),
-        F.least(F.col("attempt"), F.lit(6)).cast("string").alias("attempt_s"),
+        F.log(F.col("attempt").cast("double")).alias("log_attempt"),
+        (F.col("attempt") == 1).cast("string").alias("first"),
         _utc_hour(F.col("started_at")).cast("string").alias("hour"),
         _utc_weekday(F.col("started_at")).cast("string").alias("weekday"),
         F.col("range_start").isNull().cast("string").alias("no_range"),
         (F.col("kind") != "ok").cast("double").alias("label"),
     )
-    cats = ["host", "scheme", "worker", "attempt_s", "hour", "weekday", "no_range"]
-    idx, enc, vecs = _categorical(cats)
+    cats = ["host", "scheme", "worker", "log_attempt", "first", "hour", "weekday", "no_range"]
     lr = LogisticRegression(featuresCol="features", labelCol="label", elasticNetParam=0.0, maxIter=100)
-    pipe = Pipeline(stages=idx + [enc, VectorAssembler(inputCols=vecs, outputCol="features"), lr])
+    pipe = Pipeline(stages=[_hasher(cats), lr])
     # Most inputs carry little signal; the regularisation is chosen on a
     # held-out part of the training period by log loss.
     grid = ParamGridBuilder().addGrid(lr.regParam, list(REG_GRID)).build()
@@ -104,9 +105,8 @@ def transfer_time_model(log: DataFrame, train_before: dt.datetime = TRAIN_BEFORE
         F.log(F.col("elapsed_ms").cast("double")).alias("label"),
     )
     cats = ["host", "scheme", "worker"]
-    idx, enc, vecs = _categorical(cats)
     lr = LinearRegression(featuresCol="features", labelCol="label", loss="huber", epsilon=1.05)
-    pipe = Pipeline(stages=idx + [enc, VectorAssembler(inputCols=["log_bytes", "mbytes"] + vecs, outputCol="features"), lr])
+    pipe = Pipeline(stages=[_hasher(["log_bytes", "mbytes", *cats]), lr])
     grid = ParamGridBuilder().addGrid(lr.regParam, list(TIME_REG_GRID)).build()
     search = TrainValidationSplit(
         estimator=pipe, estimatorParamMaps=grid, trainRatio=0.8, seed=7,
