@@ -168,3 +168,10 @@ def test_time_model_beats_median(spark, data_root):
     base = F.abs(F.lit(math.log(med)) - F.log(F.col("elapsed_ms")))
     m, b = pred.agg(F.avg(err), F.avg(base)).first()
     assert m < b
+
+
+def test_positions_are_dense_with_columns_outside_the_order(spark):
+    df = spark.range(400_000).select(F.sha1(F.col("id").cast("string")).alias("url"), F.rand().alias("other"))
+    got = SP.global_index(df, ["url"]).agg(F.count("*"), F.count_distinct("idx"), F.min("idx"), F.max("idx")).first()
+    assert tuple(got) == (400_000, 400_000, 0, 399_999)
+    assert SP.partition_stats(SP.spread_exact(df, 1000)).first().max_rows == 1000

@@ -1,7 +1,7 @@
 """Spreading URLs over download tasks.
 
-The reference puts one URL in each partition. That is exact but costly: a
-Python task per file. Here the default is a bounded hash spread, and three
+One URL in each partition would be exact but costly: a Python task per file.
+Here the default is a bounded hash spread, and three
 exact planners build on one primitive, ``global_index``: a dense 0-based
 position of every row in a total order, computed without a single-task
 window. The rows are range-partitioned on the order (a sampled, distributed
@@ -22,7 +22,7 @@ from pyspark.sql.window import Window
 
 from urlferry.functions.urls import is_valid_url, url_host
 from urlferry.operators.manifests import clean_rows
-from urlferry.session import default_tasks
+from urlferry.session import default_tasks, materialize
 from urlferry.tables import read_table
 
 _LOW_BITS = (1 << 33) - 1
@@ -32,7 +32,8 @@ def global_index(df: DataFrame, order: Sequence[str | Column], n_parts: int | No
     """``df`` with ``idx``: the row's 0-based position in ``order``.
 
     Ties in ``order`` get distinct, arbitrary positions; give a unique order
-    for a repeatable result.
+    for a repeatable result. The ranged rows are stored once: sampling the
+    ranges again for the counts could cut the partitions elsewhere.
     """
     spark = df.sparkSession
     n = n_parts or default_tasks(spark)
@@ -41,6 +42,7 @@ def global_index(df: DataFrame, order: Sequence[str | Column], n_parts: int | No
     local = ranged.withColumn("_pid", F.spark_partition_id()).withColumn(
         "_pos", F.monotonically_increasing_id().bitwiseAND(F.lit(_LOW_BITS))
     )
+    local = materialize(local, "ranged")
     counts = local.groupBy("_pid").agg(F.count("*").alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
