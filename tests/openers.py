@@ -3,6 +3,7 @@ is used. Every byte they serve is made up for the tests."""
 
 from __future__ import annotations
 
+import http.client
 import io
 
 from urlferry.sources import transport as T
@@ -59,3 +60,31 @@ class HttpStatusOpener(MemoryOpener):
         if code is not None:
             raise T.FetchError(T.IO, f"HTTP {code}", retryable=code in T.RETRY_STATUSES)
         return super().open(url, start, timeout, hop)
+
+
+class _CutStream(io.BytesIO):
+    """Ends as a cut chunked reply does."""
+
+    def read(self, n=-1):
+        data = super().read(n)
+        if not data:
+            raise http.client.IncompleteRead(b"")
+        return data
+
+
+class CutOpener(MemoryOpener):
+    """Cuts the first ``times`` replies after byte ``cut`` of a longer body;
+    a port that is no number fails as in the standard library."""
+
+    def __init__(self, bodies, cut, times):
+        super().__init__(bodies)
+        self.cut, self.times = cut, times
+
+    def open(self, url, start=0, timeout=60.0, hop=0):
+        if ":port/" in url:
+            raise http.client.InvalidURL("nonnumeric port: 'port'")
+        r = super().open(url, start, timeout, hop)
+        if self.times and len(self.bodies[url]) > self.cut:
+            self.times -= 1
+            r.stream = _CutStream(r.stream.read()[:self.cut - r.start])
+        return r

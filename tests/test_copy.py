@@ -12,7 +12,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from urlferry import jobs as J
-from tests.openers import FlakyOpener, HttpStatusOpener, MemoryOpener
+from tests.openers import CutOpener, FlakyOpener, HttpStatusOpener, MemoryOpener
 
 
 def _body(n: int, seed: int = 7) -> bytes:
@@ -290,3 +290,56 @@ def test_name_longer_than_the_file_system_allows(spark, workdir):
     assert (rows[url]["action"], rows[url]["status"], rows[url]["error_kind"]) == ("create", "failed", "io")
     assert rows[ok]["status"] == "ok"
     assert os.listdir(out) == ["fine.bin"]
+
+
+def test_failures_of_one_file_leave_the_others(spark, workdir):
+    fine = "http://h.test/fine.bin"
+    opener = CutOpener({fine: b"fine", "http://h.test/cut.bin": _body(1000)}, cut=400, times=9)
+    bad = ["http://h.test:port/a.bin", "http://h.test/cut.bin"]
+    rows = _by_url(J.bulk_copy(_urls(spark, [fine, *bad]), os.path.join(workdir, "out"), opener=opener,
+                               retries=1, retry_wait_s=0, on_error="report"))
+    assert rows[fine]["status"] == "ok"
+    assert [(rows[u]["status"], rows[u]["error_kind"]) for u in bad] == [("failed", "io"), ("failed", "short_read")]
+
+
+def test_resume_keeps_what_a_cut_download_wrote(spark, workdir):
+    url, empty = "http://h.test/cut.bin", "http://h.test/empty.bin"
+    data, out = _body(100_000), os.path.join(workdir, "out")
+    for cut, action, wrote in ((50_000, "create", 50_000), (100_000, "resume", 50_000)):
+        opener = CutOpener({url: data, empty: b""}, cut=cut, times=1)
+        rows = _by_url(J.bulk_copy(_urls(spark, [url, empty]), out, mode="resume", opener=opener, retries=0, on_error="report"))
+        assert (rows[url]["action"], rows[url]["bytes_written"]) == (action, wrote)
+    assert rows[url]["status"] == "ok" and rows[empty]["status"] == "skipped"
+    assert _files(out) == {"cut.bin": data, "empty.bin": b""}
+
+
+def test_requests_carry_any_url():
+    from urlferry.sources import transport as T
+
+    assert T.request_url("http://bücher.test:80/ä b/%20?q=ü#f") == "http://xn--bcher-kva.test:80/%C3%A4%20b/%20?q=%C3%BC#f"
+    with pytest.raises(T.FetchError) as e:
+        T.read_all(T.UrlOpener(), "http://h.test:port/a", retries=3, retry_wait_s=0)
+    assert (e.value.kind, e.value.attempts) == ("io", 1)
+
+
+def test_plain_paths_lie_on_the_default_file_system(tmp_path):
+    from urlferry.sinks import storage
+
+    fs, path = storage.resolve("/data?/x#1/", storage.WriteOptions(storage_options={"fs.defaultFS": "mock:///"}))
+    assert (fs.type_name, path) == ("mock", "/data?/x#1")
+    fs, path = storage.resolve("file:///data%20x", storage.WriteOptions(storage_options={"fs.defaultFS": "mock:///"}))
+    assert (fs.type_name, path) == ("local", "/data x")
+
+
+def test_a_missing_manifest_is_refused(spark, workdir):
+    with pytest.raises(FileNotFoundError):
+        J.copy_manifest(spark, os.path.join(workdir, "none-*.txt"), os.path.join(workdir, "out"))
+    assert not os.path.exists(os.path.join(workdir, "out"))
+
+
+def test_dots_are_no_entries(spark, workdir):
+    from urlferry.sources.fetch import destination_status
+
+    os.makedirs(os.path.join(workdir, "sub"))
+    df = spark.createDataFrame([(workdir, n) for n in (".", "..", "sub", None)], "output_dir string, file_name string")
+    assert {r.file_name: r.dest_exists for r in destination_status(df).collect()} == {".": False, "..": False, "sub": True, None: None}

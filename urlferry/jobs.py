@@ -25,7 +25,7 @@ from pyspark.errors import AnalysisException
 from urlferry.functions.urls import DEFAULT_SCHEMES, clean_line
 from urlferry.plans import spread as SP
 from urlferry.plans import transfer as TP
-from urlferry.session import default_tasks, materialize, ship_package
+from urlferry.session import default_tasks, materialize
 from urlferry.sinks import copy as CP
 from urlferry.sinks import storage
 from urlferry.sources import transport as T
@@ -80,7 +80,7 @@ def copy_table(df: DataFrame, keys: Sequence[str] = (), opener=None, *, retries:
         _check_mode(m)
     if "resume" in modes:
         _check_speculation(spark)
-    ship_package(spark)
+    storage_options = storage.session_options(spark, storage_options)
     kw = dict(retries=retries, retry_wait_s=retry_wait_s, timeout_s=timeout_s, max_redirects=max_redirects)
     plan = materialize(
         TP.build_plan(df, keys, opener, allowed_schemes=allowed_schemes,
@@ -92,7 +92,7 @@ def copy_table(df: DataFrame, keys: Sequence[str] = (), opener=None, *, retries:
         todo = SP.spread_exact(todo, files_per_task, order=keys + ["url"]).drop("idx")
     else:
         todo = SP.spread_hash(todo, "dest_path", n_tasks or default_tasks(spark))
-    defaults = storage.WriteOptions(buffer_size, block_size, replication, dict(storage_options or {}))
+    defaults = storage.WriteOptions(buffer_size, block_size, replication, storage_options)
     copied = CP.copy_planned(todo, opener, defaults=defaults, **kw).drop("dest_exists", "dest_is_dir")
     not_copied = plan.where(~F.col("action").isin(*TP.TRANSFER_ACTIONS) | F.col("action").isNull())
     conflict = F.col("action") == "conflict"
@@ -173,8 +173,11 @@ def manifest_scan(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
 
 def copy_manifest(spark: SparkSession, paths: str | Sequence[str], output_dir: str, *,
                   mode: str = "error", on_error: str = "raise", **options) -> DataFrame:
-    """Command-line job: read the manifests, then ``bulk_copy`` their URLs."""
+    """Command-line job: read the manifests, then ``bulk_copy`` their URLs.
+    Paths that match no file at all are refused before anything is written."""
     _check_mode(mode)
+    if not manifest_files(spark, paths):
+        raise FileNotFoundError(f"no manifest matches {paths!r}")
     urls = manifest_scan(spark, paths)
     return bulk_copy(urls, output_dir, mode=mode, on_error=on_error, **options)
 

@@ -120,7 +120,7 @@ def with_source_size(df: DataFrame, opener=None, *, probe: str = "needed", retri
         needs = F.col("reject_kind").isNull()
     flagged = df.withColumn("_needs_size", F.coalesce(needs, F.lit(False)))
     return FX.source_size(flagged, opener, only_col="_needs_size", retries=retries, retry_wait_s=retry_wait_s,
-                          timeout_s=timeout_s, max_redirects=max_redirects).drop("probe_error_kind", "_needs_size")
+                          timeout_s=timeout_s, max_redirects=max_redirects, deal=False).drop("probe_error_kind", "_needs_size")
 
 
 def decide(df: DataFrame) -> DataFrame:

@@ -8,13 +8,13 @@ shuffle or the driver; only the small per-file report comes back.
 Write protocol per action:
 
 - ``create`` and ``overwrite``: stream to a hidden temporary name in the
-  same directory (``.<name>.tmp-<token>``), check the length, then move it
-  into place. A failure removes the temporary file and leaves any earlier
+  same directory (``.<digest of the name>.tmp-<token>``, so that its length
+  never depends on the name), check the length, then move it into place. A failure removes the temporary file and leaves any earlier
   file unchanged. A task that Spark runs again simply replaces its own
   earlier result.
-- ``resume``: read the target's length again just before appending, ask
-  the source for the tail from there (discarding a prefix if the source
-  ignores the byte range) and append. Partial files stay at the final path,
+- ``resume``, and ``create`` in resume mode: read the target's length again
+  just before appending, ask the source for the tail from there (discarding
+  a prefix if the source ignores the byte range) and append. Partial files stay at the final path,
   so progress survives a stop. Storage without append rewrites the file.
 
 ``read_back`` lists sizes and MD5 digests of written files, so a report
@@ -30,6 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
+from urlferry.session import ship_package
 from urlferry.sinks import storage
 from urlferry.sources import transport as T
 
@@ -48,8 +49,6 @@ PLAN_COLUMNS = ("url", "output_dir", "file_name", "action", "start_offset")
 OPTION_COLUMNS = ("buffer_size", "block_size", "replication")
 # Read size when pumping bytes; writes are buffered by ``buffer_size``.
 CHUNK = 1 << 16
-# Longest error text kept in a report row.
-MAX_ERROR_CHARS = 2000
 
 
 def _pump(resp: T.Response, out, limit: int | None = None) -> int:
@@ -66,6 +65,11 @@ def _pump(resp: T.Response, out, limit: int | None = None) -> int:
     return n
 
 
+def _temporary(base: str, name: str) -> str:
+    digest = hashlib.md5(name.encode("utf-8")).hexdigest()
+    return storage.child(base, f".{digest}.tmp-{uuid.uuid4().hex[:12]}")
+
+
 def _remove_quietly(fs, path: str) -> None:
     try:
         fs.delete_file(path)
@@ -76,7 +80,7 @@ def _remove_quietly(fs, path: str) -> None:
 def _write_whole(fs, base, name, url, opener, opts, timeout, max_redirects):
     """One attempt of a whole-file write through a temporary name."""
     final = storage.child(base, name)
-    tmp = storage.child(base, f".{name}.tmp-{uuid.uuid4().hex[:12]}")
+    tmp = _temporary(base, name)
     resp = T.open_following(opener, url, 0, timeout, max_redirects)
     try:
         with fs.open_output_stream(tmp, compression=None, buffer_size=opts.buffer_size) as out:
@@ -100,11 +104,12 @@ def _append_tail(fs, base, name, url, opener, opts, timeout, max_redirects):
     resp = T.open_following(opener, url, k, timeout, max_redirects)
     try:
         total = resp.length
-        if total is not None and k >= total:
+        if exists and total is not None and k >= total:
             return 0
         T.skip_to(resp, k)
         if storage.supports_append(fs):
-            with fs.open_append_stream(final, compression=None, buffer_size=opts.buffer_size) as out:
+            write = fs.open_append_stream if exists else fs.open_output_stream
+            with write(final, compression=None, buffer_size=opts.buffer_size) as out:
                 n = _pump(resp, out)
         else:
             n = _rewrite_with_tail(fs, base, name, final, k, resp, opts)
@@ -118,7 +123,7 @@ def _append_tail(fs, base, name, url, opener, opts, timeout, max_redirects):
 def _rewrite_with_tail(fs, base, name, final, k, resp, opts):
     """Resume on storage without append: existing prefix plus the new tail
     into a temporary object, then moved over the target."""
-    tmp = storage.child(base, f".{name}.tmp-{uuid.uuid4().hex[:12]}")
+    tmp = _temporary(base, name)
     try:
         with fs.open_output_stream(tmp, compression=None, buffer_size=opts.buffer_size) as out:
             if k:
@@ -149,32 +154,30 @@ def transfer_rows(rows: list[dict], opener, *, retries: int, retry_wait_s: float
             storage_options=defaults.storage_options,
         )
         key = (row["output_dir"], opts.buffer_size, opts.block_size, opts.replication)
-        if key not in handles:
-            fs, base = storage.resolve(row["output_dir"], opts)
-            fs.create_dir(base, recursive=True)
-            handles[key] = (fs, base)
-        fs, base = handles[key]
-        name, url, action = row["file_name"], row["url"], row["action"]
+        name, url = row["file_name"], row["url"]
         res = {"status": "ok", "error_kind": None, "error": None, "bytes_written": 0,
-               "attempts": 0, "final_bytes": None}
-        step = _append_tail if action == "resume" else _write_whole
+               "attempts": 1, "final_bytes": None}
+        appends = row["action"] == "resume" or (row["action"] == "create" and row.get("mode") == "resume")
+        step = _append_tail if appends else _write_whole
         try:
-            n, attempts = T.with_retries(
-                lambda _a: step(fs, base, name, url, opener, opts, timeout_s, max_redirects),
-                retries, retry_wait_s,
-            )
-            res["attempts"] = attempts
-            res["bytes_written"] = n
-        except T.FetchError as e:
-            res.update(status="failed", error_kind=e.kind, error=str(e)[:MAX_ERROR_CHARS],
-                       attempts=e.attempts or 1)
-        except OSError as e:
-            res.update(status="failed", error_kind=T.IO, error=str(e)[:MAX_ERROR_CHARS], attempts=1)
-        (exists, size, is_dir), = storage.stat(fs, [storage.child(base, name)])
-        res["final_bytes"] = size if exists and not is_dir else None
-        if action == "resume":
-            start = int(row.get("start_offset") or 0)
-            res["bytes_written"] = max(0, (res["final_bytes"] or 0) - start)
+            if key not in handles:
+                fs, base = storage.resolve(row["output_dir"], opts)
+                fs.create_dir(base, recursive=True)
+                handles[key] = (fs, base)
+            fs, base = handles[key]
+            try:
+                res["bytes_written"], res["attempts"] = T.with_retries(
+                    lambda _a: step(fs, base, name, url, opener, opts, timeout_s, max_redirects),
+                    retries, retry_wait_s,
+                )
+            finally:
+                (exists, size, is_dir), = storage.stat(fs, [storage.child(base, name)])
+                res["final_bytes"] = size if exists and not is_dir else None
+        except Exception as e:
+            error = T.as_fetch_error(e)
+            res.update(status="failed", error_kind=error.kind, error=str(error), attempts=error.attempts or 1)
+        if appends:
+            res["bytes_written"] = max(0, (res["final_bytes"] or 0) - int(row.get("start_offset") or 0))
         results.append(res)
     return results
 
@@ -185,6 +188,7 @@ def copy_planned(plan: DataFrame, opener=None, *, retries: int = 4, retry_wait_s
     """Run the transfers of a plan; returns the plan's columns plus the
     report columns ``SINK_FIELDS``. Lazy: materialise the result once
     (``urlferry.session.materialize``), or every action copies again."""
+    ship_package(plan.sparkSession)
     opener = opener or T.UrlOpener()
     defaults = defaults or storage.WriteOptions()
     out_schema = StructType(list(plan.schema.fields) + SINK_FIELDS)
@@ -214,7 +218,8 @@ def read_back(df: DataFrame, dir_col: str = "output_dir", name_col: str = "file_
               storage_options: dict | None = None) -> DataFrame:
     """Add ``final_bytes`` and ``digest`` (lower-case hex MD5) of the file at
     ``dir_col/name_col``, read from storage; both null when no file is there."""
-    opts = storage.WriteOptions(storage_options=storage_options or {})
+    ship_package(df.sparkSession)
+    opts = storage.WriteOptions(storage_options=storage.session_options(df.sparkSession, storage_options))
     fields = [f for f in df.schema.fields if f.name not in ("final_bytes", "digest")]
     out_schema = StructType(fields + [StructField("final_bytes", LongType()),
                                       StructField("digest", StringType())])

@@ -12,39 +12,57 @@ import urllib.parse
 from dataclasses import dataclass, field
 
 import pyarrow.fs as pafs
+from pyspark.sql import SparkSession
 
 
 @dataclass(frozen=True)
 class WriteOptions:
     """How files are written. ``buffer_size`` applies to every stream;
     ``block_size`` and ``replication`` to files created on HDFS.
-    ``storage_options`` are handed to the file system unchanged (as
-    ``extra_conf`` on HDFS)."""
+    ``storage_options`` are the settings of the file system (``extra_conf``
+    on HDFS, where a null setting is left out), or a PyArrow file system to
+    use for every directory."""
 
     buffer_size: int = 16384
     block_size: int = 67108864
     replication: int = 2
-    storage_options: dict = field(default_factory=dict)
+    storage_options: dict | pafs.FileSystem = field(default_factory=dict)
+
+
+def session_options(spark: SparkSession, given: dict | pafs.FileSystem | None) -> dict | pafs.FileSystem:
+    """The session's storage settings, as tasks need them, below the given ones:
+    its default file system and its ``spark.hadoop.`` entries."""
+    if isinstance(given, pafs.FileSystem):
+        return given
+    prefix = "spark.hadoop."
+    session = {k.removeprefix(prefix): v for k, v in spark.sparkContext.getConf().getAll() if k.startswith(prefix)}
+    default = spark.sparkContext._jsc.hadoopConfiguration().get("fs.defaultFS")
+    return {"fs.defaultFS": default} | session | (given or {})
 
 
 def resolve(output_dir: str, options: WriteOptions) -> tuple[pafs.FileSystem, str]:
-    """(file system, base path) of an output directory given as a plain path
-    or a URI (``file:``, ``hdfs://``, or any scheme PyArrow knows)."""
+    """(file system, base path) of an output directory: a URI (``file:``,
+    ``hdfs://``, or any scheme PyArrow knows), or a plain path on the default
+    file system that the settings name, else on the local disk."""
+    settings = options.storage_options
+    if isinstance(settings, pafs.FileSystem):
+        return settings, output_dir.rstrip("/") or "/"
     parts = urllib.parse.urlsplit(output_dir)
-    scheme = parts.scheme.lower()
-    if scheme in ("", "file"):
-        path = urllib.parse.unquote(parts.path) if scheme else output_dir
+    path = urllib.parse.unquote(parts.path) if parts.scheme == "file" else parts.path
+    plain = not parts.scheme
+    if plain:
+        path, parts = output_dir, urllib.parse.urlsplit(settings.get("fs.defaultFS") or "file:///")
+    if parts.scheme == "file":
         return pafs.LocalFileSystem(), path.rstrip("/") or "/"
-    if scheme in ("hdfs", "viewfs"):
-        conf = {str(k): str(v) for k, v in (options.storage_options or {}).items()}
+    if parts.scheme in ("hdfs", "viewfs"):
         fs = pafs.HadoopFileSystem(
-            parts.hostname or "default", parts.port or 8020,
-            replication=options.replication, buffer_size=options.buffer_size,
-            default_block_size=options.block_size, extra_conf=conf or None,
+            f"{parts.scheme}://{parts.hostname}" if parts.hostname else "default", parts.port or 0,
+            replication=options.replication, buffer_size=options.buffer_size, default_block_size=options.block_size,
+            extra_conf={k: v for k, v in settings.items() if v is not None} or None,
         )
-        return fs, parts.path.rstrip("/") or "/"
-    fs, path = pafs.FileSystem.from_uri(output_dir)
-    return fs, path.rstrip("/")
+        return fs, path.rstrip("/") or "/"
+    fs, root = pafs.FileSystem.from_uri(parts.geturl())
+    return fs, (root.rstrip("/") + path if plain else root).rstrip("/")
 
 
 def child(base: str, name: str) -> str:
@@ -83,4 +101,4 @@ def stat(fs: pafs.FileSystem, paths: list[str]) -> list[tuple[bool, int | None,
 def supports_append(fs: pafs.FileSystem) -> bool:
     """Local and HDFS storage can append and rename atomically; object
     stores cannot, so a resume there rewrites the whole file."""
-    return isinstance(fs, (pafs.LocalFileSystem, pafs.HadoopFileSystem))
+    return fs.type_name.removeprefix("py::") in ("local", "hdfs")

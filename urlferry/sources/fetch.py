@@ -16,9 +16,15 @@ from pyspark.sql.types import (
     BinaryType, BooleanType, IntegerType, LongType, StringType, StructField, StructType,
 )
 
+from urlferry.session import default_tasks, ship_package
 from urlferry.sinks import storage
 from urlferry.sources import transport as T
 
+# Bytes of bodies that a task holds before it passes them on.
+HELD_BYTES = 1 << 26
+# Names that lead to a directory itself or its parent, never to an entry of it.
+NO_ENTRIES = ("", ".", "..")
+
 FETCH_FIELDS = [
     StructField("content", BinaryType()),
     StructField("n_bytes", LongType()),
@@ -51,6 +57,12 @@ def _append_columns(batch: pa.RecordBatch, rows: list[dict], schema: pa.Schema)
     )
 
 
+def _dealt(df: DataFrame) -> DataFrame:
+    """``df`` over an explicit number of tasks. A request costs its round
+    trip, not its bytes, by which adaptive execution would merge partitions."""
+    return df.repartition(default_tasks(df.sparkSession))
+
+
 def url_fetch(df: DataFrame, opener=None, *, url_col: str = "url", retries: int = 4,
               retry_wait_s: float = 1.0, timeout_s: float = 60.0,
               max_redirects: int = T.MAX_REDIRECTS) -> DataFrame:
@@ -60,35 +72,43 @@ def url_fetch(df: DataFrame, opener=None, *, url_col: str = "url", retries: int
     Bodies land in a column, so keep this for rows whose size is known to
     be bounded; the copy sink streams to storage instead.
     """
+    ship_package(df.sparkSession)
     opener = opener or T.UrlOpener()
     schema = _arrow(FETCH_FIELDS)
 
     def run(batches):
         for batch in batches:
-            out = []
-            for url in batch.column(url_col).to_pylist():
+            urls = batch.column(url_col).to_pylist()
+            out, start, held = [], 0, 0
+            for i, url in enumerate(urls, 1):
                 try:
                     data, attempts = T.read_all(opener, url, retries=retries, retry_wait_s=retry_wait_s,
                                                 timeout=timeout_s, max_redirects=max_redirects)
+                    held += len(data)
                     out.append({"content": data, "n_bytes": len(data), "status": "ok",
                                 "error_kind": None, "attempts": attempts})
                 except T.FetchError as e:
                     out.append({"content": None, "n_bytes": None, "status": "failed",
-                                "error_kind": e.kind, "attempts": e.attempts or 1})
-            yield _append_columns(batch, out, schema)
+                                "error_kind": e.kind, "attempts": e.attempts})
+                if held >= HELD_BYTES or i == len(urls):
+                    yield _append_columns(batch.slice(start, i - start), out, schema)
+                    out, start, held = [], i, 0
 
+    df = _dealt(df)
     return df.mapInArrow(run, StructType(list(df.schema.fields) + FETCH_FIELDS))
 
 
 def source_size(df: DataFrame, opener=None, *, url_col: str = "url", only_col: str | None = None,
                 retries: int = 4, retry_wait_s: float = 1.0, timeout_s: float = 60.0,
-                max_redirects: int = T.MAX_REDIRECTS) -> DataFrame:
+                max_redirects: int = T.MAX_REDIRECTS, deal: bool = True) -> DataFrame:
     """Add ``source_bytes``, the advertised length (null when unknown or not
     served), and ``probe_error_kind``; no payload is kept.
 
     With ``only_col``, a boolean column, rows where it is not true keep
-    nulls and make no request, so one pass serves a mix of rows.
+    nulls and make no request, so one pass serves a mix of rows. Rows already
+    spread over enough tasks stay there with ``deal=False``.
     """
+    ship_package(df.sparkSession)
     opener = opener or T.UrlOpener()
     schema = _arrow(PROBE_FIELDS)
 
@@ -109,7 +129,7 @@ def source_size(df: DataFrame, opener=None, *, url_col: str = "url", only_col: s
                     out.append({"source_bytes": None, "probe_error_kind": e.kind})
             yield _append_columns(batch, out, schema)
 
-    return df.mapInArrow(run, StructType(list(df.schema.fields) + PROBE_FIELDS))
+    return (_dealt(df) if deal else df).mapInArrow(run, StructType(list(df.schema.fields) + PROBE_FIELDS))
 
 
 def destination_status(df: DataFrame, *, dir_col: str = "output_dir", name_col: str = "file_name",
@@ -121,7 +141,8 @@ def destination_status(df: DataFrame, *, dir_col: str = "output_dir", name_col:
     batch. Listing with ``binaryFile`` would miss empty, hidden and
     temporary files, so it is not used.
     """
-    opts = storage.WriteOptions(storage_options=storage_options or {})
+    ship_package(df.sparkSession)
+    opts = storage.WriteOptions(storage_options=storage.session_options(df.sparkSession, storage_options))
     schema = _arrow(STATUS_FIELDS)
 
     def run(batches):
@@ -133,15 +154,17 @@ def destination_status(df: DataFrame, *, dir_col: str = "output_dir", name_col:
             by_dir: dict = {}
             for i, (d, n) in enumerate(zip(dirs, names)):
                 if d is not None and n is not None:
+                    out[i]["dest_exists"] = False
                     by_dir.setdefault(d, []).append(i)
             for d, idx in by_dir.items():
                 if d not in handles:
                     handles[d] = storage.resolve(d, opts)
                 fs, base = handles[d]
+                idx = [i for i in idx if names[i] not in NO_ENTRIES]
                 found = storage.stat(fs, [storage.child(base, names[i]) for i in idx])
                 for i, (exists, size, is_dir) in zip(idx, found):
                     out[i] = {"dest_exists": exists, "dest_bytes": size if exists else None,
                               "dest_is_dir": is_dir if exists else None}
             yield _append_columns(batch, out, schema)
 
-    return df.mapInArrow(run, StructType(list(df.schema.fields) + STATUS_FIELDS))
+    return _dealt(df).mapInArrow(run, StructType(list(df.schema.fields) + STATUS_FIELDS))

@@ -6,7 +6,8 @@ by the DataFrame jobs in ``urlferry.sinks`` and ``urlferry.sources.fetch``.
 
 An *opener* is any picklable object with a method
 ``open(url, start=0, timeout=60.0, hop=0) -> Response``. It either returns a
-``Response`` (a stream, possibly a redirect) or raises ``FetchError``. The
+``Response`` (a stream, possibly a redirect) or raises ``FetchError``. With a
+method ``head`` of the same form, lengths are asked for without a body. The
 default ``UrlOpener`` speaks http, https, ftp, file and jar through the
 standard library; callers may pass their own, for example to read from a
 mirror or to test without a network.
@@ -14,8 +15,11 @@ mirror or to test without a network.
 
 from __future__ import annotations
 
+import http.client
 import io
 import os
+import shutil
+import tempfile
 import time
 import urllib.error
 import urllib.parse
@@ -76,6 +80,25 @@ class _NoRedirect(urllib.request.HTTPRedirectHandler):
         return None
 
 
+def as_fetch_error(e: Exception) -> FetchError:
+    """Any failure of an open or a read as a ``FetchError``, so that it
+    becomes one file's report row and the other files go on."""
+    if isinstance(e, FetchError):
+        return e
+    if isinstance(e, http.client.IncompleteRead):
+        return FetchError(SHORT_READ, str(e))
+    again = isinstance(e, (OSError, http.client.HTTPException)) and not isinstance(e, http.client.InvalidURL)
+    return FetchError(IO, f"{type(e).__name__}: {e}", retryable=again)
+
+
+def request_url(url: str) -> str:
+    """``url`` as a request can carry it: the host in its ASCII form, and all
+    characters that a request line cannot hold percent-encoded as UTF-8."""
+    parts = urllib.parse.urlsplit(url)
+    host = parts.netloc if parts.netloc.isascii() else parts.netloc.encode("idna").decode("ascii")
+    return urllib.parse.quote(parts._replace(netloc=host).geturl(), safe="%/:?#[]@!$&'()*+,;=~|{}^`\\\"<>")
+
+
 def _content_range_start_total(value: str | None):
     """(start, total) of a ``bytes a-b/total`` header; None parts when absent."""
     if not value or not value.startswith("bytes "):
@@ -109,6 +132,20 @@ class UrlOpener:
             return self._open_ftp(url, timeout)
         raise FetchError(IO, f"unsupported scheme: {scheme}", retryable=False)
 
+    def head(self, url: str, start: int = 0, timeout: float = 60.0, hop: int = 0) -> Response:
+        """Like ``open``, for the length alone: http is asked for headers, and
+        for the body only where the headers name no length."""
+        if url.split(":", 1)[0].lower() in ("http", "https"):
+            try:
+                r = self._open_http(url, 0, timeout, "HEAD")
+                if r.location is not None or r.length is not None:
+                    return r
+                r.close()
+            except FetchError as e:
+                if e.kind != IO or e.retryable:
+                    raise
+        return self.open(url, start, timeout, hop)
+
     def _open_file(self, url: str, start: int) -> Response:
         path = urllib.request.url2pathname(urllib.parse.urlsplit(url).path)
         try:
@@ -125,10 +162,11 @@ class UrlOpener:
         inner, sep, entry = url[4:].partition("!/")
         if not sep:
             raise FetchError(IO, "jar URL without '!/'", retryable=False)
-        outer = self.open(inner, 0, timeout)
+        outer = open_following(self, inner, 0, timeout)
         stream = outer.stream
         if not (hasattr(stream, "seekable") and stream.seekable()):
-            stream = io.BytesIO(stream.read())
+            stream = tempfile.TemporaryFile()  # an archive is read from its end; gone once closed
+            shutil.copyfileobj(outer.stream, stream)
             outer.close()
         try:
             archive = zipfile.ZipFile(stream)
@@ -141,8 +179,9 @@ class UrlOpener:
             outer.close()
             raise FetchError(IO, str(e), retryable=False) from e
 
-    def _open_http(self, url: str, start: int, timeout: float) -> Response:
-        req = urllib.request.Request(url, headers={"User-Agent": self.user_agent,
+    def _open_http(self, url: str, start: int, timeout: float, method: str = "GET") -> Response:
+        url = request_url(url)
+        req = urllib.request.Request(url, method=method, headers={"User-Agent": self.user_agent,
                                                    "Accept-Encoding": "identity"})
         if start > 0:
             req.add_header("Range", f"bytes={start}-")
@@ -183,13 +222,15 @@ class UrlOpener:
 
 
 def open_following(opener, url: str, start: int = 0, timeout: float = 60.0,
-                   max_redirects: int = MAX_REDIRECTS) -> Response:
+                   max_redirects: int = MAX_REDIRECTS, ask=None) -> Response:
     """Open ``url``, following redirects; a cycle or more than
-    ``max_redirects`` hops is an 'io' failure that is not retried."""
+    ``max_redirects`` hops is an 'io' failure that is not retried. ``ask``
+    takes the place of the opener's ``open``."""
+    ask = ask or opener.open
     seen = {url}
     current = url
     for hop in range(max_redirects + 1):
-        r = opener.open(current, start=start, timeout=timeout, hop=hop)
+        r = ask(current, start=start, timeout=timeout, hop=hop)
         if r.location is None:
             return r
         current = r.location
@@ -219,15 +260,11 @@ def with_retries(action, retries: int, retry_wait_s: float):
         attempt += 1
         try:
             return action(attempt), attempt
-        except FetchError as e:
-            if not e.retryable or attempt > retries:
-                e.attempts = attempt
-                raise
-        except OSError as e:
-            if attempt > retries:
-                err = FetchError(IO, str(e), retryable=False)
-                err.attempts = attempt
-                raise err from e
+        except Exception as e:
+            error = as_fetch_error(e)
+            if not error.retryable or attempt > retries:
+                error.attempts = attempt
+                raise error from e
         if retry_wait_s > 0:
             time.sleep(retry_wait_s)
 
@@ -261,7 +298,7 @@ def probe_length(opener, url: str, *, retries: int = 4, retry_wait_s: float = 1.
     """Advertised length without reading the payload. Returns (length, attempts)."""
 
     def attempt(_):
-        r = open_following(opener, url, 0, timeout, max_redirects)
+        r = open_following(opener, url, 0, timeout, max_redirects, getattr(opener, "head", None))
         r.close()
         return r.length
 
