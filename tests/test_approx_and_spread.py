@@ -156,18 +156,16 @@ def test_failure_model_beats_constant_rate(spark, data_root):
     assert m < b
 
 
-def test_time_model_beats_median(spark, data_root):
-    tables = os.path.join(data_root, "sf0.01")
-    log = spark.read.parquet(f"{tables}/fetch_attempts.parquet")
-    ok = AL.classified(log).where((F.col("kind") == "ok") & (F.col("elapsed_ms") > 0))
+def test_time_model_halves_the_error_of_the_median(spark, medium):
+    times = spark.read.parquet(f"{medium}/transfer_times.parquet").where("elapsed_ms > 0")
     cut = F.lit(ML.TRAIN_BEFORE).cast("timestamp")
-    med = ok.where(F.col("started_at") < cut).agg(F.median("elapsed_ms")).first()[0]
-    pred = ML.transfer_time_model(log).join(ok.select("attempt_id", "elapsed_ms"), "attempt_id")
-    assert pred.where(F.col("pred_ms") <= 0).count() == 0
-    err = F.abs(F.log(F.col("pred_ms")) - F.log(F.col("elapsed_ms")))
-    base = F.abs(F.lit(math.log(med)) - F.log(F.col("elapsed_ms")))
-    m, b = pred.agg(F.avg(err), F.avg(base)).first()
-    assert m < b
+    med = times.where(F.col("started_at") < cut).agg(F.median("elapsed_ms")).first()[0]
+    pred = ML.transfer_time_model(times).join(times.select("transfer_id", "elapsed_ms"), "transfer_id")
+    err = F.abs(F.log("pred_ms") - F.log("elapsed_ms"))
+    base = F.abs(F.lit(math.log(med)) - F.log("elapsed_ms"))
+    m, b, n, least = pred.agg(F.avg(err), F.avg(base), F.count("*"), F.min("pred_ms")).first()
+    assert n == times.where(F.col("started_at") >= cut).count() and least > 0
+    assert m < b / 2
 
 
 def test_positions_are_dense_with_columns_outside_the_order(spark):

@@ -1,7 +1,7 @@
-"""Models learned from the transfer log, for scheduling and run estimates.
+"""Models learned from past transfers, for scheduling and run estimates.
 
-Both are Spark ML pipelines trained on attempts before a cut-off instant and
-applied to the attempts after it. Inputs are hashed into a vector of fixed
+Both are Spark ML pipelines trained on what started before a cut-off instant
+and applied to what started after it. Inputs are hashed into a vector of fixed
 width, so the models don't grow with the number of hosts and need no list of
 them.
 """
@@ -9,6 +9,7 @@ them.
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
@@ -32,7 +33,9 @@ WIDTH = 1 << 12
 # Regularisation strengths tried for the failure model.
 REG_GRID = (0.03, 0.1, 0.3, 1.0)
 # Regularisation strengths tried for the duration model.
-TIME_REG_GRID = (0.0, 0.1, 1.0, 10.0)
+TIME_REG_GRID = (0.0, 0.01, 0.1)
+# Powers of ten of the size at which its effect on the duration may change.
+SIZE_BENDS = range(3, 11)
 
 
 def _utc_hour(ts: Column) -> Column:
@@ -89,39 +92,35 @@ def attempt_failure_model_from_tables(spark: SparkSession, tables_dir: str) -> D
     return attempt_failure_model(read_table(spark, tables_dir, "fetch_attempts"))
 
 
-def transfer_time_model(log: DataFrame, train_before: dt.datetime = TRAIN_BEFORE) -> DataFrame:
-    """Duration of a successful transfer from its size, host, scheme and
-    worker: a robust (Huber) linear model of log duration on log size, size
-    and one-hot categories. The regularisation is chosen on a held-out part
-    of the training period by mean absolute error of log duration, the
-    quality measure of the estimate."""
-    d = classified(log).where((F.col("kind") == "ok") & (F.col("elapsed_ms") > 0)).select(
-        "attempt_id", "started_at",
+def transfer_time_model(times: DataFrame, train_before: dt.datetime = TRAIN_BEFORE) -> DataFrame:
+    """Duration of a transfer from its size, host, scheme, worker and UTC hour:
+    a robust (Huber) linear model of log duration. Small files take as long as
+    their connection and large ones as long as their bytes, so log size enters
+    as a line that may bend at every power of ten. The regularisation is chosen
+    on a held-out part of the training period by mean absolute error."""
+    log_bytes = F.log1p(F.col("bytes_received").cast("double"))
+    bends = [F.greatest(log_bytes - math.log(10.0**n), F.lit(0.0)).alias(f"above_1e{n}") for n in SIZE_BENDS]
+    d = times.where(F.col("elapsed_ms") > 0).select(
+        "transfer_id", "started_at",
         F.coalesce(url_host("url"), F.lit(NO_VALUE)).alias("host"),
         F.coalesce(url_scheme("url"), F.lit(NO_VALUE)).alias("scheme"),
         F.coalesce(F.col("worker"), F.lit(NO_VALUE)).alias("worker"),
-        F.log1p(F.col("bytes_received").cast("double")).alias("log_bytes"),
-        (F.col("bytes_received").cast("double") / 1e6).alias("mbytes"),
+        _utc_hour(F.col("started_at")).cast("string").alias("hour"),
+        log_bytes.alias("log_bytes"), *bends,
         F.log(F.col("elapsed_ms").cast("double")).alias("label"),
     )
-    cats = ["host", "scheme", "worker"]
+    inputs = ["host", "scheme", "worker", "hour", "log_bytes", *[f"above_1e{n}" for n in SIZE_BENDS]]
     lr = LinearRegression(featuresCol="features", labelCol="label", loss="huber", epsilon=1.05)
-    pipe = Pipeline(stages=[_hasher(["log_bytes", "mbytes", *cats]), lr])
+    pipe = Pipeline(stages=[_hasher(inputs), lr])
     grid = ParamGridBuilder().addGrid(lr.regParam, list(TIME_REG_GRID)).build()
     search = TrainValidationSplit(
         estimator=pipe, estimatorParamMaps=grid, trainRatio=0.8, seed=7,
         evaluator=RegressionEvaluator(labelCol="label", metricName="mae"),
     )
-    train = d.where(F.col("started_at") < _cutoff(train_before))
-    model = search.fit(train).bestModel
-    # Absolute error is least at the median: shift by the median training
-    # residual (an approximate quantile, one aggregate pass).
-    shift = model.transform(train).agg(
-        F.percentile_approx(F.col("label") - F.col("prediction"), 0.5, 10000)
-    ).first()[0] or 0.0
+    model = search.fit(d.where(F.col("started_at") < _cutoff(train_before))).bestModel
     scored = model.transform(d.where(F.col("started_at") >= _cutoff(train_before)))
-    return scored.select("attempt_id", F.exp(F.col("prediction") + F.lit(shift)).alias("pred_ms"))
+    return scored.select("transfer_id", F.exp("prediction").alias("pred_ms"))
 
 
 def transfer_time_model_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return transfer_time_model(read_table(spark, tables_dir, "fetch_attempts"))
+    return transfer_time_model(read_table(spark, tables_dir, "transfer_times"))
