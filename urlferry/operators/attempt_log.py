@@ -46,15 +46,18 @@ def dedupe_attempts(log: DataFrame) -> DataFrame:
 
 
 def classified(log: DataFrame) -> DataFrame:
-    """Deduplicated attempts with ``kind`` and ``retryable``."""
-    d = dedupe_attempts(log)
-    return d.withColumn("kind", attempt_kind()).withColumn("retryable", is_retryable("kind"))
+    """Deduplicated attempts with ``kind`` and ``retryable``, without ``error``."""
+    return dedupe_attempts(_with_kind(log)).withColumn("retryable", is_retryable("kind"))
+
+
+def _with_kind(log: DataFrame) -> DataFrame:
+    """Attempts with ``kind`` instead of ``error``, whose long texts then stay out of every shuffle."""
+    return log.withColumn("kind", attempt_kind()).drop("error")
 
 
 def _per_url(log: DataFrame) -> DataFrame:
-    """Deduplicated attempts, partitioned on (run_id, url) for per-URL work."""
-    d = log.repartition("run_id", "url").dropDuplicates(["run_id", "url", "attempt_id"])
-    return d.withColumn("kind", attempt_kind())
+    """Deduplicated attempts with ``kind``, partitioned on (run_id, url) for per-URL work."""
+    return _with_kind(log).repartition("run_id", "url").dropDuplicates(["run_id", "url", "attempt_id"])
 
 
 def attempt_dedupe(log: DataFrame, table_path: str | None = None) -> DataFrame:
@@ -329,8 +332,8 @@ def run_summary_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def error_signatures(log: DataFrame) -> DataFrame:
     """Transfer errors grouped into signatures, with counts and time span."""
-    d = dedupe_attempts(log).where(F.col("error").isNotNull()).withColumn("signature", error_signature())
-    return d.groupBy("signature").agg(
+    d = log.where(F.col("error").isNotNull()).withColumn("signature", error_signature()).drop("error")
+    return dedupe_attempts(d).groupBy("signature").agg(
         F.count("*").alias("n_attempts"),
         F.count_distinct("url").alias("n_urls"),
         F.count_distinct("run_id").alias("n_runs"),
@@ -524,7 +527,7 @@ def retry_failed_manifest(log: DataFrame, out_dir: str | None = None) -> DataFra
     Numbers come from a range-partitioned sort and per-partition offsets
     (``urlferry.plans.spread.global_index``), so no run's URLs are numbered
     in a single task. With ``out_dir``, each run's manifest is written as
-    text under ``out_dir/run_id=<id>/``, in line order.
+    one text file under ``out_dir/run_id=<id>/``, in line order.
     """
     from urlferry.plans.spread import global_index
 
@@ -535,7 +538,7 @@ def retry_failed_manifest(log: DataFrame, out_dir: str | None = None) -> DataFra
         "run_id", (F.col("idx") - F.col("first_idx") + 1).cast("int").alias("line_no"), "url"
     )
     if out_dir is not None:
-        (out.repartitionByRange("run_id", "line_no").sortWithinPartitions("run_id", "line_no")
+        (out.repartition("run_id").sortWithinPartitions("run_id", "line_no")
             .select("run_id", "url").write.mode("errorifexists").partitionBy("run_id").text(out_dir))
     return out
 

@@ -92,7 +92,7 @@ def match_manifest_paths(items: DataFrame, paths: DataFrame) -> DataFrame:
 def paths_items(runs: DataFrame) -> DataFrame:
     """The PATHS items of each run: argv[0] split on ',', with positions."""
     return runs.select(
-        "run_id", F.posexplode(F.split(F.element_at("argv", 1), ",", -1)).alias("pos", "item")
+        "run_id", F.posexplode(F.split(F.get("argv", F.lit(0)), ",", -1)).alias("pos", "item")
     )
 
 

@@ -9,13 +9,14 @@ Write protocol per action:
 
 - ``create`` and ``overwrite``: stream to a hidden temporary name in the
   same directory (``.<digest of the name>.tmp-<token>``, so that its length
-  never depends on the name), check the length, then move it into place. A failure removes the temporary file and leaves any earlier
-  file unchanged. A task that Spark runs again simply replaces its own
-  earlier result.
+  never depends on the name), check the length, then move it into place. A
+  failure removes the temporary file and leaves any earlier file unchanged.
+  A task that Spark runs again simply replaces its own earlier result.
 - ``resume``, and ``create`` in resume mode: read the target's length again
   just before appending, ask the source for the tail from there (discarding
-  a prefix if the source ignores the byte range) and append. Partial files stay at the final path,
-  so progress survives a stop. Storage without append rewrites the file.
+  a prefix if the source ignores the byte range) and append. Partial files
+  stay at the final path, so progress survives a stop. Storage without append
+  rewrites the file.
 
 ``read_back`` lists sizes and MD5 digests of written files, so a report
 can be checked against storage rather than against the source table.

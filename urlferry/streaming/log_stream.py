@@ -72,12 +72,13 @@ def host_window_counts(stream: DataFrame, table_path: str, checkpoint: str, *,
     rows = (
         stream.where(~late)
         .withColumn("host", url_host("url")).where(F.col("host").isNotNull())
+        .withColumn("kind", attempt_kind()).drop("error")
         .withWatermark("started_at", max_lateness)
         .dropDuplicatesWithinWatermark(["attempt_id"])
     )
     counts = rows.groupBy("host", F.window("started_at", width)).agg(
         F.count("*").alias("n_attempts"),
-        F.count(F.when(attempt_kind() != "ok", 1)).alias("n_failed"),
+        F.count_if(F.col("kind") != "ok").alias("n_failed"),
     ).select("host", F.col("window.start").alias("window_start"), "n_attempts", "n_failed")
     sink = _upsert_sink(spark, table_path, ["host", "window_start"], [F.col("n_attempts"), F.col("n_failed")])
     writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(sink)
@@ -98,7 +99,7 @@ def run_progress(stream: DataFrame, table_path: str, checkpoint: str,
     the latest landing time, upserted into the stored table at
     ``table_path``; late rows are always included."""
     spark = stream.sparkSession
-    rows = stream.dropDuplicates(["attempt_id"]).withColumn("kind", attempt_kind())
+    rows = stream.withColumn("kind", attempt_kind()).drop("error").dropDuplicates(["attempt_id"])
     per_url = rows.groupBy("run_id", "url").agg(
         F.count("*").alias("n_attempts"),
         F.max(F.struct("attempt", "attempt_id", "kind")).alias("last"),
