@@ -96,49 +96,25 @@ def approx_size_quantiles_from_tables(spark: SparkSession, tables_dir: str) -> D
 def redirect_resolve(origin: DataFrame, max_hops: int = MAX_REDIRECTS) -> DataFrame:
     """Follow redirect chains to their final target.
 
-    Breadth-first: every unfinished chain advances one hop per round through
-    an equi-join with the redirect map, carrying the URLs it has visited to
-    detect cycles. Finished chains leave the frontier, so the work shrinks
-    with each round; the frontier is materialised every few rounds to keep
-    the plan small.
+    Every redirect starts with a path of one hop. Each round appends to a path
+    the path of the URL where it ends, which doubles its length, so that a few
+    joins among the redirects alone reach past ``max_hops``. A path in which a
+    URL comes back within ``max_hops`` is a cycle.
     """
-    targets = origin.select(F.col("url").alias("cur"), F.col("redirect_to").alias("next"), F.lit(True).alias("is_row"))
-    frontier = origin.where(F.col("redirect_to").isNotNull()).select(
-        "url", F.col("redirect_to").alias("cur"), F.lit(1).alias("hops"), F.array(F.col("url")).alias("visited")
-    )
-    done = []
-    for step in range(1, max_hops + 1):
-        j = frontier.join(targets, "cur", "left")
-        outcome = (
-            F.when(F.array_contains(F.col("visited"), F.col("cur")), "cycle")
-            .when(F.col("is_row").isNull(), "missing")
-            .when(F.col("next").isNull(), "ok")
-            .when(F.col("hops") >= max_hops, "too_many")
-        )
-        j = j.withColumn("outcome", outcome)
-        finished = j.where(F.col("outcome").isNotNull())
-        stop = F.col("outcome").isin("ok", "missing")
-        done.append(finished.select(
-            "url", F.when(stop, F.col("cur")).alias("final_url"),
-            F.when(stop, F.col("hops")).cast("int").alias("hops"), "outcome",
-        ))
-        frontier = j.where(F.col("outcome").isNull()).select(
-            "url", F.col("next").alias("cur"), (F.col("hops") + 1).alias("hops"),
-            F.concat(F.col("visited"), F.array(F.col("cur"))).alias("visited"),
-        )
-        if step % 5 == 0:
-            frontier = materialize(frontier, "redirect-frontier")
-            done = [materialize(_union(done), "redirect-done")]
-            if frontier.isEmpty():
-                break
-    return _union(done)
-
-
-def _union(parts: list[DataFrame]) -> DataFrame:
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    paths = origin.where(F.col("redirect_to").isNotNull()).select("url", F.array("url", "redirect_to").alias("path"))
+    for _ in range(max_hops.bit_length()):
+        paths = materialize(paths, "redirect-paths")
+        onward = paths.select(F.col("url").alias("end"), F.slice("path", F.lit(2), F.size("path")).alias("onward"))
+        paths = paths.join(onward, F.element_at("path", -1) == F.col("end"), "left").select(
+            "url", F.concat("path", F.coalesce("onward", F.array().cast("array<string>"))).alias("path"))
+    hops, distinct = F.size("path") - 1, F.size(F.array_distinct("path"))
+    looped = F.when((distinct <= hops) & (distinct <= max_hops), "cycle").when(hops > max_hops, "too_many")
+    ends = paths.select("url", F.element_at("path", -1).alias("end"), hops.alias("n"), looped.alias("looped"))
+    known = origin.select(F.col("url").alias("end"), F.lit(True).alias("is_row"))
+    stops = F.col("looped").isNull()
+    return ends.join(known, "end", "left").select(
+        "url", F.when(stops, F.col("end")).alias("final_url"), F.when(stops, F.col("n")).cast("int").alias("hops"),
+        F.coalesce("looped", F.when(F.col("is_row"), "ok").otherwise("missing")).alias("outcome"))
 
 
 def redirect_resolve_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
