@@ -94,3 +94,8 @@ def test_main_text(spark):
     got = html_text.extract_text(df)
     assert got.columns == ["n", "text"]
     assert [r.text for r in got.collect()] == list(pages.values()) * 2
+
+
+def test_a_stray_quote_in_a_tag_swallows_no_text():
+    page = """<article><p>One<img alt="a"">two<img alt="b"">three <a title='x>y' href=a"b>four</a><i class = "ad">not</i></article>"""
+    assert html_text.main_text(page) == "Onetwothree four"

@@ -57,10 +57,11 @@ class Node:
         self.points, self.chars, self.linked = 0.0, 0, 0
 
 
-#: Comments, declarations and tags: slash, name, attributes.
+#: Comments, declarations and tags: slash, name, attributes. A quote opens a value only right after "=".
 MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+|[^>]*)>""", re.DOTALL)
-ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""")
+    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]|=\s*(?:"[^"]*"|'[^']*'|[^\s>"'][^\s>]*)?)*+|[^>]*)>""",
+    re.DOTALL)
+ATTRIBUTE = re.compile(r"""([^\s=/>]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""")
 #: Elements whose content is no markup.
 RAW = frozenset("script style textarea title".split())
 
