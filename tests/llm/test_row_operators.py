@@ -99,3 +99,19 @@ def test_main_text(spark):
 def test_a_stray_quote_in_a_tag_swallows_no_text():
     page = """<article><p>One<img alt="a"">two<img alt="b"">three <a title='x>y' href=a"b>four</a><i class = "ad">not</i></article>"""
     assert html_text.main_text(page) == "Onetwothree four"
+
+
+def test_what_holds_the_article_is_never_dropped():
+    text = "".join(f"<p>Part {i} of the text, which goes on, and on, for a while.</p>" for i in range(6))
+    want = " ".join(f"Part {i} of the text, which goes on, and on, for a while." for i in range(6))
+    menu = "<nav><a href=/>Home</a></nav><div class=cookie-notice><p>We use cookies, many, many.</p></div><div class='main-menu'>Menu</div>"
+    notes = "<label>Name</label><input><section class='comments'><article><p>First, I say!</p></article></section><footer><p>Imprint, and more</p></footer>"
+    for start, end in (
+            ("<form id=aspnetForm>", "</form>"), ("<form><article>", "</article></form>"), ("<div class='content no-sidebar'>", "</div>"),
+            ("<div class=has-sidebar><article>", "</article></div>"), ("<div class=widget><main>", "</main></div>"),
+            ("<article><section id='related-work'>", "</section></article>"), ("<section class='social-science'>", "</section>"),
+            ("<main><form class=form>", "</form></main>"), ("<head><title>T</title><div>", "</div>")):
+        assert html_text.main_text(f"{start}{menu}{text}{notes}{end}") == want, start
+        assert html_text.main_text(f"{menu}{start}{text}{end}{notes}") == want, start
+    short = "<article><p>Short.</p></article>"
+    assert html_text.main_text(f"{short}<section id=comments>{text}</section><form>{text}</form><aside>{text}</aside>") == "Short."

@@ -27,16 +27,28 @@ BLOCKS = frozenset(
     "h1 h2 h3 h4 h5 h6 header hr html li main nav ol p pre section summary table tbody td tfoot th thead tr ul".split())
 #: Elements whose text earns points.
 PARAGRAPHS = frozenset("p pre td blockquote li dd".split())
-#: Elements that never hold main text.
-DROPPED = frozenset(
-    "head title script style noscript template iframe object svg canvas nav header footer aside form button select "
-    "textarea input dialog".split())
+#: Elements whose content is never shown as text.
+DROPPED = frozenset("title script style noscript template iframe object svg canvas select textarea input".split())
+#: Elements that surround an article, unless they hold it.
+BESIDE = frozenset("head nav footer aside button label dialog".split())
 #: Words of a class, id or role that mark what surrounds an article.
 AROUND = frozenset(
     "ad ads advert advertisement adverts advertising banner breadcrumb breadcrumbs combx comment comments complementary "
     "consent contentinfo cookie cookies disqus footer form gdpr header login masthead menu modal nav navbar navigation "
     "newsletter notice notices pager pagination popup promo promoted promotion recommended related replies reply respond "
     "search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
+#: Those of them that name a text of its own, however long it is, and never what wraps a page.
+NOTICES = frozenset(
+    "ad ads advert advertisement adverts advertising combx comment comments consent cookie cookies disqus gdpr newsletter "
+    "notice notices promo promoted promotion recommended related replies reply respond sponsor sponsored".split())
+#: Words that may stand beside them in a name; with any other, as in "related-work" or "no-sidebar", the name is in doubt.
+PARTS = frozenset(
+    "a area article articles bar block body bottom box btn button buttons c col column container content div el entry first "
+    "global group icons id in inner item items js l last latest left link links list main media mobile module more news o "
+    "outer page panel post posts primary reader recent right row secondary section site slot small stories story text thread "
+    "title top u unit user users view wrap wrapper".split())
+#: How sure it is that an element is no part of the article.
+DOUBTFUL, LIKELY, SURE = 1, 2, 3
 #: Elements that those words don't remove.
 KEPT = frozenset("html body main article".split())
 #: Start tags that end an open element of the same group.
@@ -47,14 +59,20 @@ SCOPES = frozenset("ul ol dl table body article section div".split())
 
 
 class Node:
-    """An element: its tag, parent, children (nodes and texts), points and text lengths."""
+    """An element: its tag, parent, children (nodes and texts), points and text lengths.
 
-    __slots__ = ("tag", "parent", "children", "dropped", "points", "chars", "linked")
+    ``mark`` says how sure it is that the element surrounds the article;
+    ``aside`` is the length of such text below it, ``articles`` and ``mains``
+    count elements.
+    """
+
+    __slots__ = ("tag", "parent", "children", "mark", "dropped", "points", "chars", "linked", "aside", "articles", "mains")
 
-    def __init__(self, tag: str, parent: Node | None, dropped: bool) -> None:
-        self.tag, self.parent, self.dropped = tag, parent, dropped
+    def __init__(self, tag: str, parent: Node | None, mark: int = 0) -> None:
+        self.tag, self.parent, self.mark, self.dropped = tag, parent, mark, tag in DROPPED
         self.children: list[Node | str] = []
         self.points, self.chars, self.linked = 0.0, 0, 0
+        self.aside = self.articles = self.mains = 0
 
 
 #: Comments, declarations and tags: slash, name, attributes. A quote opens a value only right after "=".
@@ -68,7 +86,7 @@ RAW = frozenset("script style textarea title".split())
 
 def parse(html: str) -> Node:
     """The tree of a page's elements; what the page leaves open is closed."""
-    root = at = Node("html", None, False)
+    root = at = Node("html", None)
     done = 0
     while (m := MARKUP.search(html, done)) is not None:
         if m.start() > done:
@@ -81,10 +99,10 @@ def parse(html: str) -> Node:
             at = _close(at, (tag,), frozenset())
             continue
         if tag in BLOCKS:
-            at = _close(at, ("p",), SCOPES)
+            at = _close(at, ("p", "head"), SCOPES)
         if tag in ENDS:
             at = _close(at, ENDS[tag], SCOPES)
-        node = Node(tag, at, tag in DROPPED or bool(m[3]) and tag not in KEPT and _around(m[3]))
+        node = Node(tag, at, _mark(tag, m[3]))
         at.children.append(node)
         if tag in RAW:
             end = re.compile(rf"</{tag}[^>]*>", re.IGNORECASE).search(html, done)
@@ -107,17 +125,54 @@ def _close(at: Node, tags: tuple[str, ...], scopes: frozenset[str]) -> Node:
     return at
 
 
-def _around(attributes: str) -> bool:
-    """Whether an element's attributes say that it's hidden or no part of the article."""
-    for name, value in ATTRIBUTE.findall(attributes):
+def _mark(tag: str, attributes: str) -> int:
+    """How sure an element's tag and attributes make it that it's hidden or no part of the article."""
+    mark = SURE if tag in BESIDE else LIKELY if tag in ("form", "header") else 0
+    for name, value in ATTRIBUTE.findall(attributes) if attributes else ():
         name, value = name.lower(), value.strip("\"'").lower()
-        if name in ("class", "id", "role") and not AROUND.isdisjoint(re.split(r"[^a-z]+", value)):
-            return True
-        if name == "hidden" or name == "aria-hidden" and value == "true":
-            return True
-        if name == "style" and re.search(r"display\s*:\s*none", value):
-            return True
-    return False
+        if name in ("class", "id", "role"):
+            for words in (set(re.findall("[a-z]+", v)) for v in value.split()):
+                if not AROUND.isdisjoint(words):
+                    mark = max(mark, DOUBTFUL if words - AROUND - PARTS else LIKELY if NOTICES.isdisjoint(words) else SURE)
+        elif name == "hidden" or name == "aria-hidden" and value == "true" or (
+                name == "style" and re.search(r"display\s*:\s*none", value)):
+            mark = max(mark, LIKELY)
+    return mark
+
+
+def _drop_surroundings(nodes: list[Node]) -> None:
+    """Drops the marked elements, except those that hold the article; what is inside these is judged on its own."""
+    root, noticed = nodes[0], set()
+    for node in nodes:
+        if node.mark == SURE and node.tag not in KEPT or node.parent in noticed:
+            noticed.add(node)
+    articles = {node for node in nodes if node.tag == "article" and node.mark < LIKELY}
+    # Those in a notice, such as single comments, only count if there are no others and they hold much of the text.
+    articles = articles - noticed or {a for a in articles if (a.chars - a.linked) * 4 >= root.chars - root.linked}
+    for node in reversed(nodes):
+        node.articles += node in articles
+        node.mains += node.tag == "main"
+        if (up := node.parent) is not None:
+            up.articles += node.articles
+            up.mains += node.mains
+            up.aside += node.chars - node.linked if node.mark == SURE and not (node.articles or node.mains) else node.aside
+    for node in nodes:
+        node.dropped = node.mark > 0 and node.tag not in KEPT and not _holds_article(node, root)
+
+
+def _holds_article(node: Node, root: Node) -> bool:
+    """Whether a marked element holds a page's article: by its elements, or else by its share of the text."""
+    text, total = node.chars - node.linked - node.aside, root.chars - root.linked - root.aside
+    if node.mains or node.articles and text * 4 >= total:
+        return True
+    if node.mark == SURE or text <= 0:
+        return False
+    if node.mark == DOUBTFUL and node.linked < node.chars / 4:
+        return True
+    around, up = 0, node.parent
+    while up is not None:
+        around, up = around + (up.tag in ("article", "main")), up.parent
+    return text * 4 >= total * 3 and root.articles + root.mains <= around
 
 
 def _nodes(root: Node) -> list[Node]:
@@ -128,20 +183,29 @@ def _nodes(root: Node) -> list[Node]:
     return found
 
 
-def _score(nodes: list[Node]) -> None:
-    """Sums text lengths upwards and hands the points of paragraphs to their ancestors."""
-    commas = {}
+def _measure(nodes: list[Node]) -> dict[Node, int]:
+    """Sums text lengths upwards; returns the commas of each element's text outside blocks within it."""
+    commas = dict.fromkeys(nodes, 0)
+    for node in nodes:
+        node.chars = node.linked = 0
     for node in reversed(nodes):
-        texts = [c for c in node.children if isinstance(c, str)]
-        node.chars += sum(len(t) - t.count(" ") for t in texts)
-        commas[node] = commas.get(node, 0) + sum(t.count(",") for t in texts)
+        for text in node.children:
+            if isinstance(text, str):
+                node.chars += len(text) - text.count(" ")
+                commas[node] += text.count(",")
         if node.tag == "a":
             node.linked = node.chars
         if (up := node.parent) is not None:
             up.chars += node.chars
             up.linked += node.linked
             if node.tag not in BLOCKS:
-                commas[up] = commas.get(up, 0) + commas[node]
+                commas[up] += commas[node]
+    return commas
+
+
+def _score(nodes: list[Node]) -> None:
+    """Hands the points of paragraphs to their ancestors."""
+    commas = _measure(nodes)
     for node in nodes:
         if node.tag in PARAGRAPHS and node.chars:
             points = (1 + commas[node] + min(node.chars / 100, 3)) * (1 - node.linked / node.chars)
@@ -180,6 +244,9 @@ def main_text(html: str | None) -> str:
         html = html[:last]  # a page cut off inside a tag
     root = parse(html)
     nodes = _nodes(root)
+    _measure(nodes)
+    _drop_surroundings(nodes)
+    nodes = _nodes(root)
     _score(nodes)
     best = max(nodes, key=_rating)
     out: list[str] = []
@@ -199,7 +266,8 @@ def extract_text(df: DataFrame, html_col: str = "html", text_col: str = "text")
 
     White space inside a block becomes one space, blocks are joined by one
     space, character references are decoded. Menus, headers, footers, sidebars,
-    notices, adverts, forms, scripts, styles and reader comments are left out.
+    notices, adverts, forms, scripts, styles and reader comments are left out,
+    but what wraps the article is no part of them.
     Null and empty pages have an empty text. A column of ``df`` named
     ``text_col`` is replaced.
     """
