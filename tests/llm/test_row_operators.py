@@ -6,6 +6,7 @@ All URLs, chat turns, credentials and pages here are made up for the tests.
 from __future__ import annotations
 
 import hashlib
+import re
 
 from pyspark.sql import functions as F
 
@@ -115,3 +116,17 @@ def test_what_holds_the_article_is_never_dropped():
         assert html_text.main_text(f"{menu}{start}{text}{end}{notes}") == want, start
     short = "<article><p>Short.</p></article>"
     assert html_text.main_text(f"{short}<section id=comments>{text}</section><form>{text}</form><aside>{text}</aside>") == "Short."
+
+
+def test_the_whole_article_is_kept_around_its_densest_part():
+    long = "<p>" + "Words, and more words. " * 20 + "</p>"
+    table = "<table><tbody>" + ("<tr>" + "<td>1</td>" * 10 + "</tr>") * 20 + "</tbody></table>"
+    links = "<div><a href=/a>One</a> <a href=/b>Two</a> <a href=/c>Three</a></div>"
+    for page in (
+            f"<article>{long * 8}{table}</article>", f"<div>{long * 8}{table}</div>",
+            f"<article><h1>Head</h1><p>Lead</p><div><div>{long * 10}</div></div></article>",
+            f"<main><h1>Head</h1><p>Lead</p><div><div>{long * 10}</div></div></main>",
+            f"<div><h1>Head</h1><p>Lead</p><div><div>{long * 10}</div></div>The <b>end</b></div>",
+            f"<div>Direct <b>text</b> first<div>{long * 3}</div>and last</div>"):
+        want = " ".join(re.sub(r"</?(?!b>)\w+>", " ", page).replace("<b>", "").replace("</b>", "").split())
+        assert html_text.main_text(f"<body>{links}{page}<a href=/d>Four</a></body>") == want, page[:60]

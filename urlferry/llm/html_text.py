@@ -2,7 +2,8 @@
 
 Paragraphs pass points for their length and commas to their ancestors; an
 element's points are discounted by the share of its text that lies in links.
-The best element is kept with those of its siblings that read like text.
+The best element is kept, or the whole article around it, with what reads like
+text beside it and beside its ancestors.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from html import unescape
+from itertools import groupby
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,6 +29,8 @@ BLOCKS = frozenset(
     "h1 h2 h3 h4 h5 h6 header hr html li main nav ol p pre section summary table tbody td tfoot th thead tr ul".split())
 #: Elements whose text earns points.
 PARAGRAPHS = frozenset("p pre td blockquote li dd".split())
+#: Parts of a table or list: their points go to the element around it.
+STRUCTURE = frozenset("table thead tbody tfoot tr ul ol dl".split())
 #: Elements whose content is never shown as text.
 DROPPED = frozenset("title script style noscript template iframe object svg canvas select textarea input".split())
 #: Elements that surround an article, unless they hold it.
@@ -210,6 +214,8 @@ def _score(nodes: list[Node]) -> None:
         if node.tag in PARAGRAPHS and node.chars:
             points = (1 + commas[node] + min(node.chars / 100, 3)) * (1 - node.linked / node.chars)
             up, share = node.parent, 1.0
+            while up.tag in STRUCTURE and up.parent is not None:
+                up = up.parent
             while up is not None and share > 0.01:
                 up.points += points * share
                 up, share = up.parent, share / 2
@@ -219,6 +225,44 @@ def _rating(node: Node) -> float:
     return node.points * (1 - node.linked / node.chars) if node.chars else 0.0
 
 
+def _whole(best: Node) -> Node:
+    """The element that holds the text around ``best``; what doesn't read like text on the way up to it is taken out.
+
+    That is the outermost article with its siblings, and all of an enclosing
+    ``main``. Elsewhere it grows until an element adds mostly links.
+    """
+    least = max(2.0, _rating(best) * 0.2)
+    above = [best]
+    while above[-1].parent is not None:
+        above.append(above[-1].parent)
+    inner = next((node for node in reversed(above) if node.tag == "article"), best)
+    above = above[above.index(inner) + 1:]
+    mains = sum(node.tag == "main" for node in above)
+    for up in above:
+        added, links = up.chars - inner.chars, up.linked - inner.linked
+        _keep_texts(up, inner, least)
+        in_article, inner = inner.tag == "article", up
+        mains -= up.tag == "main"
+        if not mains and (up.tag == "main" or in_article or links > added / 4):
+            break
+    return inner
+
+
+def _keep_texts(parent: Node, inner: Node, least: float) -> None:
+    """Leaves ``parent`` only ``inner`` and the blocks and stretches of direct text that aren't mostly links."""
+    kept: list[Node | str] = []
+    for is_block, group in groupby(parent.children, lambda c: isinstance(c, Node) and c.tag in BLOCKS):
+        if is_block:
+            kept += [c for c in group if c is inner or not c.dropped and c.chars and (_rating(c) >= least or c.linked / c.chars < 0.25)]
+        else:
+            stretch = [c for c in group if isinstance(c, str) or not c.dropped]
+            chars = sum(len(c) - c.count(" ") if isinstance(c, str) else c.chars for c in stretch)
+            linked = sum(c.linked for c in stretch if isinstance(c, Node))
+            if inner in stretch or linked <= chars / 4:
+                kept += stretch
+    parent.children = kept
+
+
 def _text(node: Node, out: list[str]) -> None:
     """Appends the texts below ``node``, with a separator around each block."""
     stack: list[Node | str] = [node]
@@ -250,14 +294,7 @@ def main_text(html: str | None) -> str:
     _score(nodes)
     best = max(nodes, key=_rating)
     out: list[str] = []
-    if best.parent is None or not best.points:
-        _text(root, out)
-    else:
-        least = max(2.0, _rating(best) * 0.2)
-        for near in best.parent.children:
-            if near is best or isinstance(near, Node) and not near.dropped and near.chars and (
-                    _rating(near) >= least or near.tag in BLOCKS and near.linked / near.chars < 0.25):
-                _text(near, out)
+    _text(_whole(best) if best.points else root, out)
     return " ".join("".join(out).split())
 
 
