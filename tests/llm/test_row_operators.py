@@ -130,3 +130,13 @@ def test_the_whole_article_is_kept_around_its_densest_part():
             f"<div>Direct <b>text</b> first<div>{long * 3}</div>and last</div>"):
         want = " ".join(re.sub(r"</?(?!b>)\w+>", " ", page).replace("<b>", "").replace("</b>", "").split())
         assert html_text.main_text(f"<body>{links}{page}<a href=/d>Four</a></body>") == want, page[:60]
+
+
+def test_secrets_beside_known_ones_and_without_digits_are_found():
+    allow = secret_scan.allow_list(secret_scan.ALLOWED)
+    access, key, letters = "AKIA" + "B2" * 8, "hT9/vQx2LmZ+8sKdW4pRyN7cGfJ1uEbA6oXi3VtM", "qZpXvLkRtWbNcGfJhDsY"  # made up
+    for text, secrets in {
+            f"{access}/{key}": [access, key], f"{'0a1b2c3d' * 3}-{key}": ["0a1b2c3d" * 3, key], f"{key}_token=abc123": [key, "abc123"],
+            f"see {letters} here": [letters]}.items():
+        masked = secret_scan.mask_text(text, secret_scan.find_spans(text, allow), "*")
+        assert not any(s in masked for s in secrets) and masked.count("*") == len(secrets), masked

@@ -79,19 +79,32 @@ def find_spans(text: str | None, allowed: re.Pattern) -> list[tuple[str, int, in
         for m in pattern.finditer(text):
             if m.end(group) - m.start(group) >= least:
                 found.append((m.start(group), KINDS.index(kind), m.end(group)))
-    known = sorted((start, end) for start, _, end in found)
+    known = [(start, end) for start, _, end in found]
     for kind, pattern, window, least in CLASSES if long_run else ():
         for m in pattern.finditer(text):
-            run = m[0]
-            mixed = any(c.isdigit() for c in run) and any(c.isalpha() for c in run)
-            if not mixed or allowed.fullmatch(run) or any(s < m.end() and m.start() < e for s, e in known):
-                continue
-            if highest_entropy(run, window) >= least:
-                found.append((m.start(), KINDS.index(kind), m.end()))
-                known.append((m.start(), m.end()))
+            for start, end in _uncovered(m.start(), m.end(), known):
+                run = text[start:end]
+                if len(run) >= window and _is_mixed(run) and not allowed.fullmatch(run) and highest_entropy(run, window) >= least:
+                    found.append((start, KINDS.index(kind), end))
+                    known.append((start, end))
     return [(KINDS[k], start, end) for start, k, end in sorted(found)]
 
 
+def _uncovered(start: int, end: int, known: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """What the known spans leave of a run."""
+    left = []
+    for s, e in sorted(k for k in known if k[0] < end and start < k[1]):
+        if s > start:
+            left.append((start, s))
+        start = max(start, e)
+    return left + [(start, end)] if start < end else left
+
+
+def _is_mixed(run: str) -> bool:
+    """Whether a run has letters and digits, or letters of both cases."""
+    return any(c.isalpha() for c in run) and (any(c.isdigit() for c in run) or run not in (run.lower(), run.upper()))
+
+
 def allow_list(patterns: tuple[str, ...]) -> re.Pattern:
     """One pattern that fits what any of ``patterns`` fits."""
     return re.compile("|".join(f"(?:{p})" for p in patterns) or r"(?!)", re.ASCII | re.DOTALL)
@@ -101,8 +114,8 @@ def secret_spans(text: Column, allowed: tuple[str, ...] = ALLOWED) -> Column:
     """Secrets of a text column as an array of (kind, start, end).
 
     Positions count code points, the end exclusive. Matches of a known format
-    are always reported; the allow list only suppresses high-entropy runs, and
-    runs that overlap a reported secret are left out. Null and empty texts have
+    are always reported; the allow list only suppresses high-entropy runs. Of a
+    run that overlaps a reported secret, what lies beside it is measured. Null and empty texts have
     no spans.
     """
     allow = allow_list(allowed)
