@@ -140,3 +140,16 @@ def test_secrets_beside_known_ones_and_without_digits_are_found():
             f"see {letters} here": [letters]}.items():
         masked = secret_scan.mask_text(text, secret_scan.find_spans(text, allow), "*")
         assert not any(s in masked for s in secrets) and masked.count("*") == len(secrets), masked
+
+
+def test_paths_and_slugs_are_no_secrets():
+    allow = secret_scan.allow_list(secret_scan.ALLOWED)
+    token, key = "q7Zp1Xv9Lk3Rt8Wb2Nc6", "hT9/vQx2LmZ+8sKdW4pRyN7cGfJ1uEbA6oXi3VtM"  # made up
+    for url in ("https://a.org/news/2024/05/government-announces-new-budget", "/wiki/List_of_countries_by_population_2020",
+                "/questions/11227809/why-is-processing-a-sorted-array-faster", "/images/IMG_20240501_123456-large-1024x768.jpg",
+                "/files/123e4567-e89b-12d3-a456-426614174000/view", "/api/AbstractSingletonProxyFactoryBean"):
+        assert secret_scan.find_spans(url, allow) == [], url
+        for secret in (token, key):
+            text = f"{url}/{secret}"
+            masked = secret_scan.mask_text(text, secret_scan.find_spans(text, allow), "*")
+            assert secret not in masked and masked.endswith("*") and masked.startswith(url[:20]), masked

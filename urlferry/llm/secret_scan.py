@@ -3,7 +3,7 @@
 Known formats are found by pattern. Beyond them, a window slides over every
 long run of token characters; where its Shannon entropy reaches the threshold
 of the run's character class, the run is reported, unless it is on the allow
-list.
+list. Words and numbers, as in the paths of URLs, are cut out of a run before.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterator
+from itertools import groupby
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -35,6 +36,11 @@ CLASSES = (
 #: A text without these words has no assignment, and without a long run none of the others.
 ASSIGNED = ("password", "passwd", "secret", "token", "api_key", "apikey")
 LONG_RUN = re.compile(r"[A-Za-z0-9+/_=-]{20}")
+#: What separators leave of a run, the words in it, and how many readable characters in a row are no chance.
+PIECE, WORD, READABLE = re.compile(r"[A-Za-z0-9]+"), re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])"), 8
+VOWEL = re.compile(r"[aeiouyAEIOUY]")
+#: Parts of a path that are long enough for the allow list.
+PART = re.compile(r"[^/=]{20,}")
 #: Long strings that are no secrets: dates and numbers, UUIDs, placeholders.
 ALLOWED = (
     r"[0-9_/+=-]+",
@@ -83,10 +89,14 @@ def find_spans(text: str | None, allowed: re.Pattern) -> list[tuple[str, int, in
     for kind, pattern, window, least in CLASSES if long_run else ():
         for m in pattern.finditer(text):
             for start, end in _uncovered(m.start(), m.end(), known):
-                run = text[start:end]
-                if len(run) >= window and _is_mixed(run) and not allowed.fullmatch(run) and highest_entropy(run, window) >= least:
-                    found.append((start, KINDS.index(kind), end))
-                    known.append((start, end))
+                if end - start < window or allowed.fullmatch(text, start, end):
+                    continue
+                fine = [p.span() for p in PART.finditer(text, start, end) if allowed.fullmatch(p[0])]
+                for s, e in (u for part in _uncovered(start, end, fine) for u in _unreadable(text, *part)):
+                    run = text[s:e]
+                    if e - s >= window and _is_mixed(run) and not allowed.fullmatch(run) and highest_entropy(run, window) >= least:
+                        found.append((s, KINDS.index(kind), e))
+                        known.append((s, e))
     return [(KINDS[k], start, end) for start, k, end in sorted(found)]
 
 
@@ -100,6 +110,42 @@ def _uncovered(start: int, end: int, known: list[tuple[int, int]]) -> list[tuple
     return left + [(start, end)] if start < end else left
 
 
+def _unreadable(text: str, start: int, end: int) -> list[tuple[int, int]]:
+    """The stretches of a run that aren't made of words and numbers, as the paths and slugs of URLs are.
+
+    A random string can hold a few short words by chance, so only ``READABLE``
+    characters of words in a row end a stretch, and the rest must be mostly
+    unreadable.
+    """
+    pieces = [(m.start(), m.end(), _is_readable(m[0])) for m in PIECE.finditer(text, start, end)]
+    stretches, at = [], start
+    for readable, group in groupby(pieces, lambda p: p[2]):
+        group = list(group)
+        if readable and group[-1][1] - group[0][0] >= READABLE:
+            stretches.append((at, group[0][0]))
+            at = group[-1][1]
+    stretches.append((at, end))
+    out = []
+    for s, e in stretches:
+        inside = [p for p in pieces if s <= p[0] and p[1] <= e]
+        if sum(b - a for a, b, readable in inside if not readable) * 3 >= sum(b - a for a, b, _ in inside) * 2 > 0:
+            out.append((s if s == start else inside[0][0], e if e == end else inside[-1][1]))
+    return out
+
+
+def _is_readable(piece: str) -> bool:
+    """Whether letters and digits are a number, a word, words in camel case, or a word with a number."""
+    if piece.isdigit():
+        return True
+    letters = piece.strip("0123456789")
+    if not letters.isalpha() or piece[0].isdigit() and piece[-1].isdigit():
+        return False
+    words = WORD.findall(letters)
+    return len(words) == 1 or (
+        len(letters) >= 3.5 * len(words) and 4 * len(VOWEL.findall(letters)) >= len(letters)
+        and not any(w.isupper() and len(w) > 5 for w in words))
+
+
 def _is_mixed(run: str) -> bool:
     """Whether a run has letters and digits, or letters of both cases."""
     return any(c.isalpha() for c in run) and (any(c.isdigit() for c in run) or run not in (run.lower(), run.upper()))
