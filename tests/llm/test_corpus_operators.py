@@ -169,3 +169,10 @@ def test_vector_search_recall_and_odd_vectors(spark):
             assert found == best
     assert vector_search.nearest_vectors(df.limit(0), query, 10).count() == 0
     assert vector_search.nearest_vectors(df.where("vec_id < 3"), query, 10).count() == 2
+
+
+def test_vectors_that_share_an_id_are_all_candidates(spark):
+    rows = [(1, [1.0, 0.0]), (2, [0.1, 0.9]), (2, [5.0, 0.0]), (2, [5.0, 0.0]), (1, [3.0, 0.0])]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = vector_search.nearest_vectors(df, F.col("embedding")[0] == 1, 5).orderBy("rank").collect()
+    assert [(r.query_id, r.rank, r.vec_id, r.score) for r in got] == [(1, 1, 2, 5.0), (1, 2, 1, 3.0), (1, 3, 2, 0.1)]

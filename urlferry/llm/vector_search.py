@@ -69,7 +69,7 @@ def visit(first: np.ndarray, second: np.ndarray, counts: np.ndarray, wanted: flo
 
 
 def best_in_block(queries: pd.DataFrame, entries: pd.DataFrame, k: int, cells: int) -> pd.DataFrame:
-    """The ``k`` nearest entries of each query among the cells it visits: (query_id, vec_id, score)."""
+    """The ``k`` nearest entries of each query among the cells it visits: (row, query_id, vec_id, score)."""
     out = []
     entries = entries.sort_values(["cell", "id"], ignore_index=True)
     vectors, ids = np.stack(entries["vector"]).astype(np.float64), entries["id"].to_numpy()
@@ -84,13 +84,13 @@ def best_in_block(queries: pd.DataFrame, entries: pd.DataFrame, k: int, cells: i
         for cell, start, end in zip(cell_of, starts, ends):
             rows = np.flatnonzero(visited[:, cell])
             scores[rows, start:end] = wanted[rows] @ vectors[start:end].T
-        scores[part["id"].to_numpy()[:, None] == ids[None, :]] = -np.inf
+        scores[part["row"].to_numpy()[:, None] == entries["row"].to_numpy()[None, :]] = -np.inf
         least = np.partition(scores, -min(k, len(entries)), axis=1)[:, -min(k, len(entries))]
-        for query_id, query, row, bound in zip(part["id"], wanted, scores, least):
+        for number, query_id, query, row, bound in zip(part["row"], part["id"], wanted, scores, least):
             near = np.flatnonzero((row >= bound - 1e-12 * max(1.0, abs(bound)) if np.isfinite(bound) else row > -np.inf))
             exact = (vectors[near] * query).sum(axis=1)  # summed alike for equal vectors, so that ties are ties
             chosen = np.lexsort((ids[near], -exact))[:k]
-            out.append(pd.DataFrame({"query_id": query_id, "vec_id": ids[near][chosen], "score": exact[chosen]}))
+            out.append(pd.DataFrame({"row": number, "query_id": query_id, "vec_id": ids[near][chosen], "score": exact[chosen]}))
     return pd.concat(out, ignore_index=True)
 
 
@@ -107,22 +107,22 @@ def nearest_vectors(df: DataFrame, is_query: Column, k: int, id_col: str = "vec_
     Nearness is the inner product in double precision; ties go to the smaller
     id. A row is never its own neighbour. Null ids, and vectors that are null,
     zero, hold null or non-finite components or differ in length from most,
-    take no part. An id counts once; of several vectors it has the smallest.
+    take no part. Rows equal in id and vector count once; different vectors of
+    one id are rows of their own, each with its own neighbours.
     Other columns of ``df`` are left out.
     """
     spark = df.sparkSession
     ship_package(spark)
     rows = df.select(named(id_col).cast("long").alias("id"), named(vector_col).alias("vector"), F.coalesce(is_query, F.lit(False)).alias("is_query"))
-    rows = rows.where(F.col("id").isNotNull() & _valid(F.col("vector"))).groupBy("id").agg(
-        F.min("vector").alias("vector"), F.max("is_query").alias("is_query"))
-    rows = materialize(rows, "vectors")
+    rows = rows.where(F.col("id").isNotNull() & _valid(F.col("vector"))).groupBy("id", "vector").agg(F.max("is_query").alias("is_query"))
+    rows = materialize(rows.withColumn("row", F.monotonically_increasing_id()), "vectors")
     common = rows.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
     if common is None:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     width = common.n
     rows = rows.where(F.size("vector") == width)
 
-    sample = np.array([r.vector for r in rows.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).select("vector").toLocalIterator()])
+    sample = np.array([r.vector for r in rows.orderBy(F.xxhash64("id"), "id", "vector").limit(SAMPLE).select("vector").toLocalIterator()])
     halves = [fit_centroids(h, CENTROIDS) for h in np.split(sample.astype(np.float64), [width // 2], axis=1)]
     shape = tuple(len(h) for h in halves)
 
@@ -157,25 +157,25 @@ def nearest_vectors(df: DataFrame, is_query: Column, k: int, id_col: str = "vec_
         """Cells in order, cut into blocks of about ``most`` rows; a large cell is spread over several."""
         starts = F.array(*[F.lit(int(s)) for s in np.cumsum(sizes.ravel()) - sizes.ravel()])
         size = F.array(*[F.lit(max(1, int(s))) for s in sizes.ravel()])
-        place = F.get(starts, F.col("cell")) + F.pmod(F.xxhash64("id"), F.get(size, F.col("cell")))
+        place = F.get(starts, F.col("cell")) + F.pmod(F.xxhash64("row"), F.get(size, F.col("cell")))
         return F.floor(place / most).cast("long")
 
     queries = materialize(
-        entries.where("is_query").repartition(spark.sparkContext.defaultParallelism, "id")
-        .select("id", "vector", block(asked, QUERIES).alias("part"),
+        entries.where("is_query").repartition(spark.sparkContext.defaultParallelism, "row")
+        .select("row", "id", "vector", block(asked, QUERIES).alias("part"),
                 F.pandas_udf(plan, "visited binary, blocks array<long>")("vector").alias("plan"))
-        .select("id", "vector", "part", "plan.visited", F.explode("plan.blocks").alias("block")), "vector-queries")
+        .select("row", "id", "vector", "part", "plan.visited", F.explode("plan.blocks").alias("block")), "vector-queries")
     pairs = queries.select(F.col("part").alias("asking"), F.col("block").alias("asked")).distinct()
-    met = entries.select("id", "vector", "cell", block(counts, BLOCK).alias("held")).join(pairs, F.col("held") == F.col("asked"))
+    met = entries.select("row", "id", "vector", "cell", block(counts, BLOCK).alias("held")).join(pairs, F.col("held") == F.col("asked"))
 
     def search(asking: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
         if asking.empty or held.empty:
-            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+            return pd.DataFrame({"row": [], "query_id": [], "vec_id": [], "score": []})
         return best_in_block(asking, held, k, counts.size)
 
     found = queries.groupBy("part", "block").cogroup(met.groupBy("asking", "held")).applyInPandas(
-        search, "query_id long, vec_id long, score double")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+        search, "row long, query_id long, vec_id long, score double")
+    rank = F.row_number().over(Window.partitionBy("row").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
