@@ -37,7 +37,7 @@ def junk(rng, words):
 def test_toxicity_on_held_out_texts(spark):
     docs, labels = labelled(spark, insult)
     model = toxicity.fit_toxicity(docs, toxicity.training_labels(labels))
-    assert "grumb" in model.lexicon
+    assert "grumbler" in model.lexicon and "grumb*" not in model.lexicon
     rows = [(r.row.doc_id, r.score) for r in model.score(docs).where(toxicity.held_out(F.col("row.doc_id"))).collect()]
     known = [(i, s) for i, s in rows if i is not None and i < 400]
     assert sum((s >= toxicity.TOXIC) == (i % 3 == 0) for i, s in known) >= 0.95 * len(known) > 50
@@ -45,6 +45,26 @@ def test_toxicity_on_held_out_texts(spark):
     assert kept.columns == docs.columns and {1000, 1001, 1002, None} <= {r.doc_id for r in kept.collect()}
 
 
+def test_words_close_to_insults_are_clean(spark):
+    docs, labels = labelled(spark, insult)
+    polite = spark.createDataFrame([(i, f"you may read your book by the river, {w} and all", "x") for i, w in enumerate(["dogs", "trash"] * 150, 5000)],
+                                   docs.schema)
+    more = polite.select("doc_id", F.lit(1).alias("quality"), F.lit(0).alias("toxic"))
+    model = toxicity.fit_toxicity(docs.union(polite), labels.union(more))
+    clean = ["This book is well worth your time, and you will find it is worth reading twice.", "The clownfish hides in your reef.",
+             "A good disguise lets you walk past your friends.", "You may take the trash by the river."]
+    rude = ["You are a worthless idiot.", "you stupid clown", "shut up you m0ron", "What pathetic losers you are."]
+    scores = {r.row.text: r.score for r in model.score(spark.createDataFrame([(t,) for t in clean + rude], "text string")).collect()}
+    assert [t for t in clean if scores[t] >= toxicity.TOXIC] == [] == [t for t in rude if scores[t] < toxicity.TOXIC]
+
+
+def test_stems_need_many_word_forms(spark):
+    endings = "ab ec id of ug an el in".split()
+    rows = [(f"river house vexen{e} morning", 1) for e in endings] * 4 + [("river worthless morning", 1)] * 30 + [("river house morning", 0)] * 200
+    lexicon = toxicity.learn_lexicon(spark.createDataFrame(rows, "text string, label int"))
+    assert "vexen*" in lexicon and "worthless" in lexicon and not {"worth*", "river", "house"} & set(lexicon)
+
+
 def test_quality_on_held_out_texts(spark):
     docs, labels = labelled(spark, junk)
     held = F.col("doc_id") % 4 == 1

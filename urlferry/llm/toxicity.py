@@ -9,6 +9,7 @@ the trees' output into probabilities.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -27,11 +28,15 @@ from urlferry.tables import read_table
 
 #: Labelled texts that the model learns from, at most.
 SAMPLE = 10_000
-#: Entries of the lexicon, at most, and the letters of a stem.
-LEXICON, STEM = 300, 5
-#: Common insults, in the lexicon from the start with this weight; labelled texts add to them.
-INSULTS, INSULT_WEIGHT = (
-    "idiot moron stupid dumb loser scum trash pathetic worthless disgusting clown jerk imbecile filth vermin".split(), 6.0)
+#: Toxic texts that an entry of the lexicon needs, and the log odds of its uses less two standard errors.
+LEAST_TEXTS, LEAST_ODDS = 5, 1.0
+#: Letters of a stem, and the different words that must share it before it stands for all words that start so.
+STEM, LEAST_FORMS = 5, 6
+#: Common insults and their endings. Each counts as used in so many toxic texts before any is seen, so that its
+#: uses in clean texts lower its weight.
+INSULTS, ENDINGS, PRIOR_USES = (
+    "idiot moron stupid dumb loser scum trash pathetic worthless disgusting clown jerk imbecile filth vermin".split(),
+    ("", "s"), 20)
 #: Words between an insult and the person addressed, at most.
 NEAR = 5
 #: Second-person words in English, German, French and Spanish.
@@ -48,19 +53,19 @@ FEATURES = (
     "punctuation", "exclamation", "obfuscated", "obfuscated_hits", "stretched", "log_words")
 
 
-def stem(word: str) -> tuple[str, bool]:
-    """The first letters of a word, in lower case and without disguise; and whether it was disguised."""
+def plain(word: str) -> tuple[str, bool]:
+    """A word in lower case and without disguise, and whether it was disguised."""
     word = word.lower()
     if not word.isalpha() and INNER.search(word):
-        return OTHERS.sub("", word.translate(DISGUISES))[:STEM], True
-    return word[:STEM], False
+        return OTHERS.sub("", word.translate(DISGUISES)), True
+    return word, False
 
 
 def describe(token: str, lexicon: dict[str, float]) -> tuple:
     """Numbers of one token, which :func:`features` sums up."""
     word = token.strip(MARKS)
-    root, disguised = stem(word)
-    weight = lexicon.get(root, 0.0)
+    known, disguised = plain(word)
+    weight = lexicon.get(known) or lexicon.get(known[:STEM] + "*", 0.0)
     letters = len(word) if word.isalpha() else sum(map(str.isalpha, word))
     upper = 0 if word.islower() else letters if word.isupper() else sum(map(str.isupper, word))
     return (weight, weight > 0, word.lower() in SECOND_PERSON, letters, upper, upper == letters > 2, len(token) - letters,
@@ -98,38 +103,40 @@ def text_features(text: Column, lexicon: dict[str, float]) -> Column:
 
 
 def learn_lexicon(sample: DataFrame) -> dict[str, float]:
-    """Common insults and up to ``LEXICON`` stems that stand out in toxic texts, with their log odds.
+    """The words that stand out in toxic texts, with the log odds of their uses.
 
-    ``sample`` has the columns text and label. A stem counts by how often it
-    occurs, and needs five toxic texts.
+    ``sample`` has the columns text and label. An entry that ends in ``*``
+    stands for a stem with many endings. Common insults start with a prior, and
+    leave the lexicon where clean texts use them as much.
     """
-    def stems(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def uses(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found: dict[tuple[str, int], list[float]] = {}
             for text, label in zip(batch["text"], batch["label"]):
-                counts: dict[str, int] = {}
-                for token in text.split():
-                    root = stem(token.strip(MARKS))[0]
-                    if len(root) > 2:
-                        counts[root] = counts.get(root, 0) + 1
-                for root, n in counts.items():
-                    entry = found.setdefault((root, label), [0, 0.0])
-                    entry[0] += 1
-                    entry[1] += n ** 0.5  # a text that repeats one word isn't many texts
-            yield pd.DataFrame([(s, y, d, n) for (s, y), (d, n) in found.items()], columns=["stem", "label", "texts", "uses"])
-
-    counts = sample.select("text", "label").mapInPandas(stems, "stem string, label int, texts double, uses double")
-    toxic = F.col("label") == 1
-    both = counts.groupBy("stem").agg(
-        F.sum(F.when(toxic, F.col("texts")).otherwise(0)).alias("texts"),
-        F.sum(F.when(toxic, F.col("uses")).otherwise(0)).alias("bad"),
-        F.sum(F.when(toxic, 0).otherwise(F.col("uses"))).alias("good"))
+                for word, n in Counter(plain(token.strip(MARKS))[0] for token in text.split()).items():
+                    if len(word) > 2:
+                        entry = found.setdefault((word, label), [0, 0.0])
+                        entry[0] += 1
+                        entry[1] += n ** 0.5  # a text that repeats one word isn't many texts
+            yield pd.DataFrame([(w, y, t, n) for (w, y), (t, n) in found.items()], columns=["word", "label", "texts", "uses"])
+
+    spark, toxic = sample.sparkSession, F.col("label") == 1
+    counts = sample.select("text", "label").mapInPandas(uses, "word string, label int, texts double, uses double")
+    prior = spark.createDataFrame([(w + e, 1, float(LEAST_TEXTS), float(PRIOR_USES)) for w in INSULTS for e in ENDINGS], counts.schema)
+    words = counts.union(prior).groupBy("word").agg(*[
+        F.sum(F.when(F.col("label") == label, F.col(of)).otherwise(0)).alias(name)
+        for name, of, label in (("texts", "texts", 1), ("bad", "uses", 1), ("good", "uses", 0))])
+    stems = words.where(F.length("word") >= STEM).groupBy(F.concat(F.substring("word", 1, STEM), F.lit("*")).alias("word")).agg(
+        F.sum("texts").alias("texts"), F.sum("bad").alias("bad"), F.sum("good").alias("good"), F.count_if(F.col("texts") > 0).alias("forms"))
     share = sample.agg(F.sum(F.when(toxic, F.length("text")).otherwise(0)), F.sum(F.when(toxic, 0).otherwise(F.length("text")))).first()
-    odds = F.log((F.col("bad") + 0.5) / (F.col("good") + 0.5)) - F.lit(float(np.log(((share[0] or 0) + 1) / ((share[1] or 0) + 1))))
-    best = both.where("texts >= 5").withColumn("odds", odds).where("odds > 1.5").orderBy(
-        (F.col("odds") * F.sqrt("texts")).desc(), "stem").limit(LEXICON)
-    learned = {r.stem: r.odds for r in best.select("stem", "odds").collect()}
-    return learned | {w[:STEM]: max(INSULT_WEIGHT, learned.get(w[:STEM], 0.0)) for w in INSULTS}
+    bad, good = F.col("bad") + 0.5, F.col("good") + 0.5
+    odds = F.log(bad / good) - F.lit(float(np.log(((share[0] or 0) + 1) / ((share[1] or 0) + 1))))
+    found = (
+        words.unionByName(stems.where(F.col("forms") >= LEAST_FORMS).drop("forms"))
+        .where((F.col("texts") >= LEAST_TEXTS) & (odds - 2 * F.sqrt(1 / bad + 1 / good) > LEAST_ODDS))
+        .select("word", odds.alias("odds"))
+    )
+    return {r.word: r.odds for r in found.collect()}  # from the labelled sample, which is bounded
 
 
 @dataclass
