@@ -7,7 +7,9 @@ from __future__ import annotations
 
 import hashlib
 import re
+import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from urlferry.llm import chat_format, html_text, secret_scan, url_filter
@@ -153,3 +155,23 @@ def test_paths_and_slugs_are_no_secrets():
             text = f"{url}/{secret}"
             masked = secret_scan.mask_text(text, secret_scan.find_spans(text, allow), "*")
             assert secret not in masked and masked.endswith("*") and masked.startswith(url[:20]), masked
+
+
+@pytest.mark.parametrize("html", [
+    "<p>text</p>" + "if a <b and " * 40_000, "<div>" * 40_000 + "text" + "</b>" * 40_000, "<b><p>some, text</p>" * 40_000,
+    "<ul><li>item" * 40_000, "<div class=menu>" * 40_000 + "text", "text<script>" + "</script " * 40_000,
+], ids=["tags without an end", "stray end tags", "unclosed elements", "nested lists", "nested menus", "script without an end"])
+def test_long_pages_take_time_in_proportion(html):
+    began = time.process_time()
+    assert html_text.main_text(html)
+    assert time.process_time() - began < 15  # minutes, if each tag were compared with all others
+
+
+def test_long_lists_of_secrets_take_time_in_proportion():
+    # made-up digests
+    digests = [hashlib.sha256(str(i).encode()).hexdigest() for i in range(40_000)]
+    allowed = secret_scan.allow_list(secret_scan.ALLOWED)
+    began = time.process_time()
+    assert len(secret_scan.find_spans("\n".join(digests), allowed)) == len(digests)
+    assert secret_scan.find_spans("/".join(f"theword/{d[:22].upper()}" for d in digests), allowed)
+    assert time.process_time() - began < 15

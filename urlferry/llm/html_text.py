@@ -9,7 +9,7 @@ text beside it and beside its ancestors.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from html import unescape
 from itertools import groupby
 
@@ -83,52 +83,65 @@ class Node:
 MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]|=\s*(?:"[^"]*"|'[^']*'|[^\s>"'][^\s>]*)?)*+|[^>]*)>""",
     re.DOTALL)
+#: What is markup after the page's last ">", with the groups of ``MARKUP``.
+UNENDED = re.compile(r"<[!?]()()().*", re.DOTALL)
 ATTRIBUTE = re.compile(r"""([^\s=/>]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""")
 #: Elements whose content is no markup.
 RAW = frozenset("script style textarea title".split())
 
 
+class Open:
+    """The elements that are open at a point of the page, outermost first, and the places of each tag among them."""
+
+    def __init__(self, root: Node) -> None:
+        self.nodes, self.places = [root], {}
+
+    def add(self, node: Node) -> None:
+        self.places.setdefault(node.tag, []).append(len(self.nodes))
+        self.nodes.append(node)
+
+    def close(self, tags: tuple[str, ...], scopes: frozenset[str] = frozenset()) -> None:
+        """Ends the innermost element of ``tags``, with all inside it, unless a scope lies inside it."""
+        found = self._innermost(tags)
+        if found and found >= self._innermost(scopes):
+            for node in reversed(self.nodes[found:]):
+                self.places[node.tag].pop()
+            del self.nodes[found:]
+
+    def _innermost(self, tags: Iterable[str]) -> int:
+        return max((self.places[t][-1] for t in tags if self.places.get(t)), default=0)
+
+
 def parse(html: str) -> Node:
     """The tree of a page's elements; what the page leaves open is closed."""
-    root = at = Node("html", None)
-    done = 0
-    while (m := MARKUP.search(html, done)) is not None:
+    root = Node("html", None)
+    at = Open(root)
+    done, last = 0, html.rfind(">") + 1
+    while (m := (MARKUP if done < last else UNENDED).search(html, done)) is not None:
         if m.start() > done:
-            at.children.append(unescape(html[done:m.start()]))
+            at.nodes[-1].children.append(unescape(html[done:m.start()]))
         done = m.end()
         if not m[2]:
             continue
         tag = m[2].lower()
         if m[1]:
-            at = _close(at, (tag,), frozenset())
+            at.close((tag,))
             continue
         if tag in BLOCKS:
-            at = _close(at, ("p", "head"), SCOPES)
+            at.close(("p", "head"), SCOPES)
         if tag in ENDS:
-            at = _close(at, ENDS[tag], SCOPES)
-        node = Node(tag, at, _mark(tag, m[3]))
-        at.children.append(node)
+            at.close(ENDS[tag], SCOPES)
+        node = Node(tag, at.nodes[-1], _mark(tag, m[3]))
+        at.nodes[-1].children.append(node)
         if tag in RAW:
-            end = re.compile(rf"</{tag}[^>]*>", re.IGNORECASE).search(html, done)
+            end = re.compile(rf"</{tag}[^>]*>", re.IGNORECASE).search(html, done, max(done, last))
             done = end.end() if end else len(html)
         elif tag not in VOID:
-            at = node
-    at.children.append(unescape(html[done:]))
+            at.add(node)
+    at.nodes[-1].children.append(unescape(html[done:]))
     return root
 
 
-def _close(at: Node, tags: tuple[str, ...], scopes: frozenset[str]) -> Node:
-    """Where text goes once the nearest open element of ``tags`` ends, if no scope lies between."""
-    node = at
-    while node.parent is not None:
-        if node.tag in tags:
-            return node.parent
-        if node.tag in scopes:
-            return at
-        node = node.parent
-    return at
-
-
 def _mark(tag: str, attributes: str) -> int:
     """How sure an element's tag and attributes make it that it's hidden or no part of the article."""
     mark = SURE if tag in BESIDE else LIKELY if tag in ("form", "header") else 0
@@ -160,11 +173,14 @@ def _drop_surroundings(nodes: list[Node]) -> None:
             up.articles += node.articles
             up.mains += node.mains
             up.aside += node.chars - node.linked if node.mark == SURE and not (node.articles or node.mains) else node.aside
+    around = {root: 0}  # articles and mains around an element
     for node in nodes:
-        node.dropped = node.mark > 0 and node.tag not in KEPT and not _holds_article(node, root)
+        if node is not root:
+            around[node] = around[node.parent] + (node.parent.tag in ("article", "main"))
+        node.dropped = node.mark > 0 and node.tag not in KEPT and not _holds_article(node, root, around[node])
 
 
-def _holds_article(node: Node, root: Node) -> bool:
+def _holds_article(node: Node, root: Node, around: int) -> bool:
     """Whether a marked element holds a page's article: by its elements, or else by its share of the text."""
     text, total = node.chars - node.linked - node.aside, root.chars - root.linked - root.aside
     if node.mains or node.articles and text * 4 >= total:
@@ -173,9 +189,6 @@ def _holds_article(node: Node, root: Node) -> bool:
         return False
     if node.mark == DOUBTFUL and node.linked < node.chars / 4:
         return True
-    around, up = 0, node.parent
-    while up is not None:
-        around, up = around + (up.tag in ("article", "main")), up.parent
     return text * 4 >= total * 3 and root.articles + root.mains <= around
 
 
@@ -209,13 +222,13 @@ def _measure(nodes: list[Node]) -> dict[Node, int]:
 
 def _score(nodes: list[Node]) -> None:
     """Hands the points of paragraphs to their ancestors."""
-    commas = _measure(nodes)
+    commas, outer = _measure(nodes), {}  # the nearest element above each that is no part of a table or list
     for node in nodes:
+        up = node.parent
+        outer[node] = outer[up] if up is not None and up.tag in STRUCTURE and up.parent is not None else up
         if node.tag in PARAGRAPHS and node.chars:
             points = (1 + commas[node] + min(node.chars / 100, 3)) * (1 - node.linked / node.chars)
-            up, share = node.parent, 1.0
-            while up.tag in STRUCTURE and up.parent is not None:
-                up = up.parent
+            up, share = outer[node], 1.0
             while up is not None and share > 0.01:
                 up.points += points * share
                 up, share = up.parent, share / 2

@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator
+from bisect import bisect_right
+from collections.abc import Iterable, Iterator
 from itertools import groupby
+from operator import itemgetter
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -85,8 +87,8 @@ def find_spans(text: str | None, allowed: re.Pattern) -> list[tuple[str, int, in
         for m in pattern.finditer(text):
             if m.end(group) - m.start(group) >= least:
                 found.append((m.start(group), KINDS.index(kind), m.end(group)))
-    known = [(start, end) for start, _, end in found]
     for kind, pattern, window, least in CLASSES if long_run else ():
+        known = _merged((start, end) for start, _, end in found)  # runs of one class don't overlap
         for m in pattern.finditer(text):
             for start, end in _uncovered(m.start(), m.end(), known):
                 if end - start < window or allowed.fullmatch(text, start, end):
@@ -96,17 +98,29 @@ def find_spans(text: str | None, allowed: re.Pattern) -> list[tuple[str, int, in
                     run = text[s:e]
                     if e - s >= window and _is_mixed(run) and not allowed.fullmatch(run) and highest_entropy(run, window) >= least:
                         found.append((s, KINDS.index(kind), e))
-                        known.append((s, e))
     return [(KINDS[k], start, end) for start, k, end in sorted(found)]
 
 
+def _merged(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The spans in order, overlapping ones as one."""
+    merged: list[tuple[int, int]] = []
+    for start, end in sorted(spans):
+        if merged and start <= merged[-1][1]:
+            merged[-1] = merged[-1][0], max(end, merged[-1][1])
+        else:
+            merged.append((start, end))
+    return merged
+
+
 def _uncovered(start: int, end: int, known: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    """What the known spans leave of a run."""
+    """What the known spans, in order and apart, leave of a run."""
     left = []
-    for s, e in sorted(k for k in known if k[0] < end and start < k[1]):
-        if s > start:
-            left.append((start, s))
-        start = max(start, e)
+    for i in range(bisect_right(known, start, key=itemgetter(1)), len(known)):
+        if known[i][0] >= end:
+            break
+        if known[i][0] > start:
+            left.append((start, known[i][0]))
+        start = known[i][1]
     return left + [(start, end)] if start < end else left
 
 
@@ -118,16 +132,17 @@ def _unreadable(text: str, start: int, end: int) -> list[tuple[int, int]]:
     unreadable.
     """
     pieces = [(m.start(), m.end(), _is_readable(m[0])) for m in PIECE.finditer(text, start, end)]
-    stretches, at = [], start
+    stretches, at, inside = [], start, []
     for readable, group in groupby(pieces, lambda p: p[2]):
         group = list(group)
         if readable and group[-1][1] - group[0][0] >= READABLE:
-            stretches.append((at, group[0][0]))
-            at = group[-1][1]
-    stretches.append((at, end))
+            stretches.append((at, group[0][0], inside))
+            at, inside = group[-1][1], []
+        else:
+            inside += group
+    stretches.append((at, end, inside))
     out = []
-    for s, e in stretches:
-        inside = [p for p in pieces if s <= p[0] and p[1] <= e]
+    for s, e, inside in stretches:
         if sum(b - a for a, b, readable in inside if not readable) * 3 >= sum(b - a for a, b, _ in inside) * 2 > 0:
             out.append((s if s == start else inside[0][0], e if e == end else inside[-1][1]))
     return out
