@@ -88,3 +88,32 @@ class CutOpener(MemoryOpener):
             self.times -= 1
             r.stream = _CutStream(r.stream.read()[:self.cut - r.start])
         return r
+
+
+class UnreliableOpener(MemoryOpener):
+    """Throttles the first requests for a body, cuts the next ones after
+    ``cut_after`` bytes, may ignore byte ranges and refuse HEAD. ``modified``
+    maps urls to times; the body of ``fails`` never comes."""
+
+    def __init__(self, bodies, throttled=0, cut=0, cut_after=0, ranges=True, head=True, modified=None, fails=None):
+        super().__init__(bodies, ignore_range=not ranges)
+        self.throttled, self.cut, self.cut_after, self.answers_head = throttled, cut, cut_after, head
+        self.modified, self.fails, self.bodies_asked = dict(modified or {}), fails, 0
+
+    def open(self, url, start=0, timeout=60.0, hop=0):
+        r = super().open(url, start, timeout, hop)
+        self.bodies_asked += 1
+        if url == self.fails:
+            raise T.FetchError(T.CONNECT, "connection refused")
+        if self.bodies_asked <= self.throttled:
+            raise T.FetchError(T.THROTTLED, "HTTP 429")
+        if self.bodies_asked <= self.throttled + self.cut:
+            r.stream = io.BytesIO(r.stream.read(self.cut_after))
+        return r
+
+    def head(self, url, start=0, timeout=60.0, hop=0, method="HEAD"):
+        if method == "HEAD" and not self.answers_head:
+            raise T.FetchError(T.IO, "HTTP 405", retryable=False)
+        r = super().open(url)
+        r.modified = self.modified.get(url)
+        return r

@@ -316,7 +316,7 @@ def test_resume_keeps_what_a_cut_download_wrote(spark, workdir):
 def test_requests_carry_any_url():
     from urlferry.sources import transport as T
 
-    assert T.request_url("http://bücher.test:80/ä b/%20?q=ü#f") == "http://xn--bcher-kva.test:80/%C3%A4%20b/%20?q=%C3%BC#f"
+    assert T.request_url("http://bücher.test:80/ä b/%20?q=ü#f") == "http://xn--bcher-kva.test:80/%C3%A4%20b/%20?q=%C3%BC"
     with pytest.raises(T.FetchError) as e:
         T.read_all(T.UrlOpener(), "http://h.test:port/a", retries=3, retry_wait_s=0)
     assert (e.value.kind, e.value.attempts) == ("io", 1)

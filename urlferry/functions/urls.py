@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from urlferry.functions._col import ColumnOrName, to_col
 
-# Schemes the copier can fetch: the JDK URL handlers it was built on.
+# Schemes that files can be fetched by.
 DEFAULT_SCHEMES = ("http", "https", "ftp", "file", "jar")
 # Schemes whose URLs carry an authority (``scheme://host``).
 AUTHORITY_SCHEMES = ("http", "https", "ftp")

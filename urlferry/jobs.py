@@ -32,7 +32,7 @@ from urlferry.sources import transport as T
 
 REPORT_COLUMNS = (
     "url", "file_name", "dest_path", "source_bytes", "dest_bytes", "action", "status",
-    "bytes_written", "attempts", "error_kind", "error", "final_bytes",
+    "bytes_written", "attempts", "error_kind", "error", "final_bytes", "bytes_received",
 )
 
 
@@ -104,6 +104,7 @@ def copy_table(df: DataFrame, keys: Sequence[str] = (), opener=None, *, retries:
         F.lit(0).cast("bigint").alias("bytes_written"),
         F.lit(0).cast("int").alias("attempts"),
         F.when(~F.col("dest_is_dir"), F.col("dest_bytes")).alias("final_bytes"),
+        F.lit(0).cast("bigint").alias("bytes_received"),
     )
     extra = [c for c in df.columns if c not in keys and c not in REPORT_COLUMNS and c in plan.columns]
     cols = keys + list(REPORT_COLUMNS) + extra

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from urlferry.functions.request_urls import request_url
 from urlferry.functions.urls import (
     canonical_url,
     clean_line,
@@ -23,7 +24,7 @@ from urlferry.functions.urls import (
     url_port,
     url_scheme,
 )
-from urlferry.session import scratch_path
+from urlferry.session import scratch_path, ship_package
 from urlferry.tables import read_table
 
 # DuckDB forms of the shared expressions, used by the reference statements.
@@ -266,3 +267,15 @@ def approx_distinct_urls_per_host(lines: DataFrame, rsd: float = 0.01) -> DataFr
 
 def approx_distinct_urls_per_host_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx_distinct_urls_per_host(read_table(spark, tables_dir, "manifest_lines"))
+
+
+def request_urls(lines: DataFrame) -> DataFrame:
+    """Every distinct valid http or https URL of the manifests with the ASCII
+    form that a web server accepts; null where its host has none."""
+    ship_package(lines.sparkSession)
+    valid = clean_rows(lines).where(is_valid_url("url", ("http", "https"))).select("url").distinct()
+    return valid.select("url", request_url("url").alias("request_url"))
+
+
+def request_url_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return request_urls(read_table(spark, tables_dir, "manifest_lines"))

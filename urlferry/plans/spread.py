@@ -51,6 +51,20 @@ def global_index(df: DataFrame, order: Sequence[str | Column], n_parts: int | No
     return out.withColumn("idx", F.col("_off") + F.col("_pos")).drop("_pid", "_pos", "_off")
 
 
+def running_total(df: DataFrame, value: str, order: Sequence[str]) -> DataFrame:
+    """``df`` with ``before``: the sum of ``value`` over all earlier rows in
+    ``order``, which should be unique. Sums run within ranges of the order and
+    are shifted by the totals of earlier ranges, of which there is one row each."""
+    ranged = df.repartitionByRange(default_tasks(df.sparkSession), *order).withColumn("_pid", F.spark_partition_id())
+    ranged = materialize(ranged, "ranged")
+    earlier = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    totals = ranged.groupBy("_pid").agg(F.sum(value).alias("_sum"))
+    offsets = totals.select("_pid", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_off"))
+    inside = Window.partitionBy("_pid").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    summed = ranged.withColumn("_before", F.coalesce(F.sum(value).over(inside), F.lit(0)))
+    return summed.join(F.broadcast(offsets), "_pid").withColumn("before", F.col("_off") + F.col("_before")).drop("_pid", "_before", "_off")
+
+
 def spread_exact(df: DataFrame, files_per_task: int, order: Sequence[str] = ("url",)) -> DataFrame:
     """Place rows so every partition holds at most ``files_per_task`` and the
     number of partitions is ceil(n / files_per_task): row ``idx`` goes to

@@ -8,7 +8,8 @@ rows that need no look-up pass through with nulls and cost no request.
 Input rows carry grouping ``keys`` (for example a run id), ``url``,
 ``output_dir`` and ``mode``. Rejections, first that applies:
 'invalid_url', 'unsafe_name', 'name_collision' (two or more distinct valid
-URLs of one group claim one name: all fail, nothing is written).
+URLs of one group claim one name: all fail, nothing is written),
+'name_too_long' (the destination can't hold the name).
 
 Decision table, with N the source length and k the target length:
 
@@ -103,7 +104,9 @@ def with_destination(df: DataFrame, storage_options: dict | None = None) -> Data
     whole upstream plan once per branch.
     """
     masked = df.withColumn("_look_name", F.when(F.col("reject_kind").isNull(), F.col("file_name")))
-    return FX.destination_status(masked, name_col="_look_name", storage_options=storage_options).drop("_look_name")
+    found = FX.destination_status(masked, name_col="_look_name", storage_options=storage_options)
+    too_long = F.col("_look_name").isNotNull() & F.col("dest_exists").isNull()
+    return found.withColumn("reject_kind", F.when(too_long, "name_too_long").otherwise(F.col("reject_kind"))).drop("_look_name")
 
 
 def with_source_size(df: DataFrame, opener=None, *, probe: str = "needed", retries: int = 4,
@@ -120,7 +123,7 @@ def with_source_size(df: DataFrame, opener=None, *, probe: str = "needed", retri
         needs = F.col("reject_kind").isNull()
     flagged = df.withColumn("_needs_size", F.coalesce(needs, F.lit(False)))
     return FX.source_size(flagged, opener, only_col="_needs_size", retries=retries, retry_wait_s=retry_wait_s,
-                          timeout_s=timeout_s, max_redirects=max_redirects, deal=False).drop("probe_error_kind", "_needs_size")
+                          timeout_s=timeout_s, max_redirects=max_redirects, spread=False).drop("probe_error_kind", "_needs_size")
 
 
 def decide(df: DataFrame) -> DataFrame:

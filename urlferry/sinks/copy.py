@@ -26,6 +26,7 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -43,6 +44,7 @@ SINK_FIELDS = [
     StructField("bytes_written", LongType()),
     StructField("attempts", IntegerType()),
     StructField("final_bytes", LongType()),
+    StructField("bytes_received", LongType()),
 ]
 # Columns of the plan the sink reads.
 PLAN_COLUMNS = ("url", "output_dir", "file_name", "action", "start_offset")
@@ -78,8 +80,33 @@ def _remove_quietly(fs, path: str) -> None:
         pass
 
 
-def _write_whole(fs, base, name, url, opener, opts, timeout, max_redirects):
-    """One attempt of a whole-file write through a temporary name."""
+def replace_file(fs, base: str, name: str, source, opts: storage.WriteOptions, length: int) -> None:
+    """Replaces a file by the ``length`` bytes of ``source``, once all are written."""
+    tmp = _temporary(base, name)
+    try:
+        with fs.open_output_stream(tmp, compression=None, buffer_size=opts.buffer_size) as out:
+            n = _pump(source, out, length)
+        if n < length:
+            raise T.FetchError(T.SHORT_READ, f"got {n} of {length} bytes")
+        fs.move(tmp, storage.child(base, name))
+    except BaseException:
+        _remove_quietly(fs, tmp)
+        raise
+
+
+def _same(fs, a: str, b: str) -> bool:
+    """Whether two files hold the same bytes."""
+    with fs.open_input_stream(a, compression=None) as x, fs.open_input_stream(b, compression=None) as y:
+        while (data := x.read(CHUNK)) == y.read(CHUNK):
+            if not data:
+                return True
+    return False
+
+
+def _write_whole(fs, base, name, url, opener, opts, timeout, max_redirects, replace=True):
+    """One attempt of a whole-file write through a temporary name. Unless it
+    may ``replace`` files, one that has appeared under the name since the plan
+    stays, and is an error unless an earlier run of this task wrote it."""
     final = storage.child(base, name)
     tmp = _temporary(base, name)
     resp = T.open_following(opener, url, 0, timeout, max_redirects)
@@ -88,6 +115,11 @@ def _write_whole(fs, base, name, url, opener, opts, timeout, max_redirects):
             n = _pump(resp, out)
         if resp.length is not None and n < resp.length:
             raise T.FetchError(T.SHORT_READ, f"got {n} of {resp.length} bytes")
+        if not replace and storage.stat(fs, [final])[0][0]:
+            if storage.stat(fs, [final])[0][2] or not _same(fs, tmp, final):
+                raise T.FetchError(T.EXISTS, "target has appeared since the plan")
+            fs.delete_file(tmp)
+            return n
         fs.move(tmp, final)
         return n
     except BaseException:
@@ -159,7 +191,8 @@ def transfer_rows(rows: list[dict], opener, *, retries: int, retry_wait_s: float
         res = {"status": "ok", "error_kind": None, "error": None, "bytes_written": 0,
                "attempts": 1, "final_bytes": None}
         appends = row["action"] == "resume" or (row["action"] == "create" and row.get("mode") == "resume")
-        step = _append_tail if appends else _write_whole
+        step = _append_tail if appends else partial(_write_whole, replace=row.get("mode") != "error")
+        source = T.Metered(opener)
         try:
             if key not in handles:
                 fs, base = storage.resolve(row["output_dir"], opts)
@@ -168,7 +201,7 @@ def transfer_rows(rows: list[dict], opener, *, retries: int, retry_wait_s: float
             fs, base = handles[key]
             try:
                 res["bytes_written"], res["attempts"] = T.with_retries(
-                    lambda _a: step(fs, base, name, url, opener, opts, timeout_s, max_redirects),
+                    lambda _a: step(fs, base, name, url, source, opts, timeout_s, max_redirects),
                     retries, retry_wait_s,
                 )
             finally:
@@ -179,6 +212,7 @@ def transfer_rows(rows: list[dict], opener, *, retries: int, retry_wait_s: float
             res.update(status="failed", error_kind=error.kind, error=str(error), attempts=error.attempts or 1)
         if appends:
             res["bytes_written"] = max(0, (res["final_bytes"] or 0) - int(row.get("start_offset") or 0))
+        res["bytes_received"] = source.received
         results.append(res)
     return results
 
@@ -197,6 +231,7 @@ def copy_planned(plan: DataFrame, opener=None, *, retries: int = 4, retry_wait_s
         pa.field("status", pa.string()), pa.field("error_kind", pa.string()),
         pa.field("error", pa.string()), pa.field("bytes_written", pa.int64()),
         pa.field("attempts", pa.int32()), pa.field("final_bytes", pa.int64()),
+        pa.field("bytes_received", pa.int64()),
     ])
 
     def run(batches):

@@ -11,9 +11,10 @@ Python node.
 from __future__ import annotations
 
 import pyarrow as pa
+from pyarrow.fs import FileSelector, FileType
 from pyspark.sql import DataFrame
 from pyspark.sql.types import (
-    BinaryType, BooleanType, IntegerType, LongType, StringType, StructField, StructType,
+    BinaryType, BooleanType, IntegerType, LongType, StringType, StructField, StructType, TimestampType,
 )
 
 from urlferry.session import default_tasks, ship_package
@@ -22,6 +23,8 @@ from urlferry.sources import transport as T
 
 # Bytes of bodies that a task holds before it passes them on.
 HELD_BYTES = 1 << 26
+# Entries of a directory that a task passes on at once.
+LISTED = 10_000
 # Names that lead to a directory itself or its parent, never to an entry of it.
 NO_ENTRIES = ("", ".", "..")
 
@@ -34,8 +37,16 @@ FETCH_FIELDS = [
 ]
 PROBE_FIELDS = [
     StructField("source_bytes", LongType()),
+    StructField("source_modified", TimestampType()),
     StructField("probe_error_kind", StringType()),
 ]
+LISTING_FIELDS = [
+    StructField("output_dir", StringType()),
+    StructField("file_name", StringType()),
+    StructField("size_bytes", LongType()),
+    StructField("is_dir", BooleanType()),
+    StructField("modified_at", TimestampType()),
+]
 STATUS_FIELDS = [
     StructField("dest_exists", BooleanType()),
     StructField("dest_bytes", LongType()),
@@ -43,13 +54,13 @@ STATUS_FIELDS = [
 ]
 
 
-def _arrow(fields) -> pa.Schema:
+def arrow_schema(fields) -> pa.Schema:
     from pyspark.sql.pandas.types import to_arrow_schema
 
     return to_arrow_schema(StructType(fields))
 
 
-def _append_columns(batch: pa.RecordBatch, rows: list[dict], schema: pa.Schema) -> pa.RecordBatch:
+def append_columns(batch: pa.RecordBatch, rows: list[dict], schema: pa.Schema) -> pa.RecordBatch:
     extra = pa.RecordBatch.from_pylist(rows, schema=schema)
     return pa.RecordBatch.from_arrays(
         list(batch.columns) + list(extra.columns),
@@ -57,7 +68,7 @@ def _append_columns(batch: pa.RecordBatch, rows: list[dict], schema: pa.Schema)
     )
 
 
-def _dealt(df: DataFrame) -> DataFrame:
+def deal(df: DataFrame) -> DataFrame:
     """``df`` over an explicit number of tasks. A request costs its round
     trip, not its bytes, by which adaptive execution would merge partitions."""
     return df.repartition(default_tasks(df.sparkSession))
@@ -74,7 +85,7 @@ def url_fetch(df: DataFrame, opener=None, *, url_col: str = "url", retries: int
     """
     ship_package(df.sparkSession)
     opener = opener or T.UrlOpener()
-    schema = _arrow(FETCH_FIELDS)
+    schema = arrow_schema(FETCH_FIELDS)
 
     def run(batches):
         for batch in batches:
@@ -91,26 +102,32 @@ def url_fetch(df: DataFrame, opener=None, *, url_col: str = "url", retries: int
                     out.append({"content": None, "n_bytes": None, "status": "failed",
                                 "error_kind": e.kind, "attempts": e.attempts})
                 if held >= HELD_BYTES or i == len(urls):
-                    yield _append_columns(batch.slice(start, i - start), out, schema)
+                    yield append_columns(batch.slice(start, i - start), out, schema)
                     out, start, held = [], i, 0
 
-    df = _dealt(df)
+    df = deal(df)
     return df.mapInArrow(run, StructType(list(df.schema.fields) + FETCH_FIELDS))
 
 
-def source_size(df: DataFrame, opener=None, *, url_col: str = "url", only_col: str | None = None,
-                retries: int = 4, retry_wait_s: float = 1.0, timeout_s: float = 60.0,
-                max_redirects: int = T.MAX_REDIRECTS, deal: bool = True) -> DataFrame:
-    """Add ``source_bytes``, the advertised length (null when unknown or not
-    served), and ``probe_error_kind``; no payload is kept.
+def source_size(df: DataFrame, opener=None, **options) -> DataFrame:
+    """Add ``source_bytes`` and ``probe_error_kind`` as :func:`source_headers` does."""
+    return source_headers(df, opener, **options).drop("source_modified")
+
+
+def source_headers(df: DataFrame, opener=None, *, url_col: str = "url", only_col: str | None = None,
+                   retries: int = 4, retry_wait_s: float = 1.0, timeout_s: float = 60.0,
+                   max_redirects: int = T.MAX_REDIRECTS, spread: bool = True) -> DataFrame:
+    """Add ``source_bytes``, the advertised length, ``source_modified``, when
+    the source last changed (both null when unknown or not served), and
+    ``probe_error_kind``; no payload is read.
 
     With ``only_col``, a boolean column, rows where it is not true keep
     nulls and make no request, so one pass serves a mix of rows. Rows already
-    spread over enough tasks stay there with ``deal=False``.
+    spread over enough tasks stay there with ``spread=False``.
     """
     ship_package(df.sparkSession)
     opener = opener or T.UrlOpener()
-    schema = _arrow(PROBE_FIELDS)
+    schema = arrow_schema(PROBE_FIELDS)
 
     def run(batches):
         for batch in batches:
@@ -119,17 +136,38 @@ def source_size(df: DataFrame, opener=None, *, url_col: str = "url", only_col: s
             wanted = batch.column(only_col).to_pylist() if only_col else [True] * len(urls)
             for url, want in zip(urls, wanted):
                 if not want:
-                    out.append({"source_bytes": None, "probe_error_kind": None})
+                    out.append({})
                     continue
                 try:
-                    n, _ = T.probe_length(opener, url, retries=retries, retry_wait_s=retry_wait_s,
-                                          timeout=timeout_s, max_redirects=max_redirects)
-                    out.append({"source_bytes": n, "probe_error_kind": None})
+                    r, _ = T.probe(opener, url, retries=retries, retry_wait_s=retry_wait_s,
+                                   timeout=timeout_s, max_redirects=max_redirects)
+                    out.append({"source_bytes": r.length, "source_modified": r.modified})
                 except T.FetchError as e:
-                    out.append({"source_bytes": None, "probe_error_kind": e.kind})
-            yield _append_columns(batch, out, schema)
+                    out.append({"probe_error_kind": e.kind})
+            yield append_columns(batch, out, schema)
+
+    return (deal(df) if spread else df).mapInArrow(run, StructType(list(df.schema.fields) + PROBE_FIELDS))
+
+
+def list_directories(df: DataFrame, *, dir_col: str = "output_dir", storage_options: dict | None = None) -> DataFrame:
+    """The entries of every directory in ``dir_col``: output_dir, file_name,
+    size_bytes (null for directories), is_dir and modified_at. A directory that
+    doesn't exist has none. One task lists a directory, in portions."""
+    ship_package(df.sparkSession)
+    opts = storage.WriteOptions(storage_options=storage.session_options(df.sparkSession, storage_options))
+    schema = arrow_schema(LISTING_FIELDS)
+
+    def run(batches):
+        for batch in batches:
+            for folder in batch.column(0).to_pylist():
+                fs, base = storage.resolve(folder, opts)
+                found = fs.get_file_info(FileSelector(base, allow_not_found=True))
+                for at in range(0, len(found), LISTED):
+                    yield pa.RecordBatch.from_pylist([{
+                        "output_dir": folder, "file_name": f.path.rpartition("/")[2], "is_dir": f.type == FileType.Directory,
+                        "size_bytes": f.size if f.is_file else None, "modified_at": f.mtime} for f in found[at:at + LISTED]], schema=schema)
 
-    return (_dealt(df) if deal else df).mapInArrow(run, StructType(list(df.schema.fields) + PROBE_FIELDS))
+    return deal(df.select(dir_col)).mapInArrow(run, StructType(LISTING_FIELDS))
 
 
 def destination_status(df: DataFrame, *, dir_col: str = "output_dir", name_col: str = "file_name",
@@ -143,7 +181,7 @@ def destination_status(df: DataFrame, *, dir_col: str = "output_dir", name_col:
     """
     ship_package(df.sparkSession)
     opts = storage.WriteOptions(storage_options=storage.session_options(df.sparkSession, storage_options))
-    schema = _arrow(STATUS_FIELDS)
+    schema = arrow_schema(STATUS_FIELDS)
 
     def run(batches):
         handles: dict = {}
@@ -165,6 +203,6 @@ def destination_status(df: DataFrame, *, dir_col: str = "output_dir", name_col:
                 for i, (exists, size, is_dir) in zip(idx, found):
                     out[i] = {"dest_exists": exists, "dest_bytes": size if exists else None,
                               "dest_is_dir": is_dir if exists else None}
-            yield _append_columns(batch, out, schema)
+            yield append_columns(batch, out, schema)
 
-    return _dealt(df).mapInArrow(run, StructType(list(df.schema.fields) + STATUS_FIELDS))
+    return deal(df).mapInArrow(run, StructType(list(df.schema.fields) + STATUS_FIELDS))

@@ -7,7 +7,8 @@ by the DataFrame jobs in ``urlferry.sinks`` and ``urlferry.sources.fetch``.
 An *opener* is any picklable object with a method
 ``open(url, start=0, timeout=60.0, hop=0) -> Response``. It either returns a
 ``Response`` (a stream, possibly a redirect) or raises ``FetchError``. With a
-method ``head`` of the same form, lengths are asked for without a body. The
+method ``head`` of the same form and an argument ``method``, HEAD or GET,
+lengths are asked for without a body. The
 default ``UrlOpener`` speaks http, https, ftp, file and jar through the
 standard library; callers may pass their own, for example to read from a
 mirror or to test without a network.
@@ -25,27 +26,38 @@ import urllib.error
 import urllib.parse
 import urllib.request
 import zipfile
+from datetime import datetime, timezone
+from email.utils import parsedate_to_datetime
+from functools import partial
+
+from urlferry.functions.request_urls import ascii_url
 
 # Error kinds reported per file.
 CONNECT = "connect"
 NOT_FOUND = "not_found"
 IO = "io"
 SHORT_READ = "short_read"
+THROTTLED = "throttled"
+EXISTS = "exists"
 
 # Most redirect hops followed before a fetch fails.
 MAX_REDIRECTS = 20
 # HTTP statuses worth a retry: too many requests and server errors.
 RETRY_STATUSES = frozenset({408, 429, 500, 502, 503, 504})
+# Longest wait, in seconds, that a server may ask for; beyond it, the file is left to the next run.
+LONGEST_WAIT = 300.0
 
 
 class FetchError(Exception):
     """A failed open or read. ``kind`` is one of the error kinds above;
-    ``retryable`` says whether another attempt may succeed."""
+    ``retryable`` says whether another attempt may succeed, ``wait`` how many
+    seconds the server asks to wait before it."""
 
-    def __init__(self, kind: str, message: str = "", retryable: bool | None = None):
+    def __init__(self, kind: str, message: str = "", retryable: bool | None = None, wait: float = 0.0):
         super().__init__(message or kind)
         self.kind = kind
-        self.retryable = kind in (CONNECT, SHORT_READ) if retryable is None else retryable
+        self.retryable = kind in (CONNECT, SHORT_READ, THROTTLED) if retryable is None else retryable
+        self.wait = wait
         self.attempts = 0
 
 
@@ -53,17 +65,23 @@ class Response:
     """An open source. ``stream`` yields bytes from offset ``start`` of the
     resource (0 when a byte range was asked for but not honoured); ``length``
     is the advertised length of the whole resource, None when unknown.
-    A redirect has ``location`` set and no stream."""
+    A redirect has ``location`` set and no stream. ``modified`` is when the
+    resource last changed, if the source says so."""
 
     def __init__(self, stream=None, length: int | None = None, start: int = 0,
-                 location: str | None = None):
+                 location: str | None = None, modified: datetime | None = None):
         self.stream = stream
         self.length = length
         self.start = start
         self.location = location
+        self.modified = modified
+        self.meter: Metered | None = None
 
     def read(self, n: int) -> bytes:
-        return self.stream.read(n)
+        data = self.stream.read(n)
+        if self.meter is not None:
+            self.meter.received += len(data)
+        return data
 
     def close(self) -> None:
         if self.stream is not None:
@@ -73,6 +91,19 @@ class Response:
                 pass
 
 
+class Metered:
+    """An opener that counts the bytes read from the bodies it opens."""
+
+    def __init__(self, opener):
+        self.opener = opener
+        self.received = 0
+
+    def open(self, *args, **kwargs) -> Response:
+        resp = self.opener.open(*args, **kwargs)
+        resp.meter = self
+        return resp
+
+
 class _NoRedirect(urllib.request.HTTPRedirectHandler):
     """Hand redirects back to the caller so hops are counted in one place."""
 
@@ -94,9 +125,26 @@ def as_fetch_error(e: Exception) -> FetchError:
 def request_url(url: str) -> str:
     """``url`` as a request can carry it: the host in its ASCII form, and all
     characters that a request line cannot hold percent-encoded as UTF-8."""
-    parts = urllib.parse.urlsplit(url)
-    host = parts.netloc if parts.netloc.isascii() else parts.netloc.encode("idna").decode("ascii")
-    return urllib.parse.quote(parts._replace(netloc=host).geturl(), safe="%/:?#[]@!$&'()*+,;=~|{}^`\\\"<>")
+    ready = ascii_url(url)
+    if ready is None:
+        raise FetchError(IO, "the host has no ASCII form", retryable=False)
+    return urllib.parse.quote(ready, safe="%/:?#[]@!$&'()*+,;=~|{}^`\\\"<>")
+
+
+def _date(value: str | None) -> datetime | None:
+    """The time that an HTTP header names; null when absent or malformed."""
+    try:
+        return parsedate_to_datetime(value).astimezone(timezone.utc) if value else None
+    except ValueError:
+        return None
+
+
+def _seconds_asked(value: str | None) -> float:
+    """The wait that a ``Retry-After`` header asks for, as seconds or as a date."""
+    if value and value.strip().isdigit():
+        return float(value)
+    date = _date(value)
+    return max(0.0, (date - datetime.now(timezone.utc)).total_seconds()) if date else 0.0
 
 
 def _content_range_start_total(value: str | None):
@@ -132,18 +180,10 @@ class UrlOpener:
             return self._open_ftp(url, timeout)
         raise FetchError(IO, f"unsupported scheme: {scheme}", retryable=False)
 
-    def head(self, url: str, start: int = 0, timeout: float = 60.0, hop: int = 0) -> Response:
-        """Like ``open``, for the length alone: http is asked for headers, and
-        for the body only where the headers name no length."""
+    def head(self, url: str, start: int = 0, timeout: float = 60.0, hop: int = 0, method: str = "HEAD") -> Response:
+        """Like ``open``, for what the headers say: http is asked with ``method``, and no body is read."""
         if url.split(":", 1)[0].lower() in ("http", "https"):
-            try:
-                r = self._open_http(url, 0, timeout, "HEAD")
-                if r.location is not None or r.length is not None:
-                    return r
-                r.close()
-            except FetchError as e:
-                if e.kind != IO or e.retryable:
-                    raise
+            return self._open_http(url, 0, timeout, method)
         return self.open(url, start, timeout, hop)
 
     def _open_file(self, url: str, start: int) -> Response:
@@ -154,9 +194,9 @@ class UrlOpener:
             raise FetchError(NOT_FOUND, str(e)) from e
         except OSError as e:
             raise FetchError(IO, str(e), retryable=False) from e
-        size = os.fstat(f.fileno()).st_size
-        f.seek(min(start, size))
-        return Response(f, size, start=min(start, size))
+        status = os.fstat(f.fileno())
+        f.seek(min(start, status.st_size))
+        return Response(f, status.st_size, start=min(start, status.st_size), modified=datetime.fromtimestamp(status.st_mtime, timezone.utc))
 
     def _open_jar(self, url: str, start: int, timeout: float) -> Response:
         inner, sep, entry = url[4:].partition("!/")
@@ -195,18 +235,22 @@ class UrlOpener:
                 raise FetchError(NOT_FOUND, f"HTTP {e.code}") from e
             if e.code == 416 and start > 0:
                 return Response(io.BytesIO(b""), start, start=start)
-            raise FetchError(IO, f"HTTP {e.code}", retryable=e.code in RETRY_STATUSES) from e
+            if e.code == 429:
+                raise FetchError(THROTTLED, "HTTP 429", wait=_seconds_asked(e.headers.get("Retry-After"))) from e
+            raise FetchError(IO, f"HTTP {e.code}", retryable=e.code in RETRY_STATUSES,
+                             wait=_seconds_asked(e.headers.get("Retry-After"))) from e
         except (urllib.error.URLError, TimeoutError, ConnectionError, OSError) as e:
             raise FetchError(CONNECT, str(e)) from e
         length = r.headers.get("Content-Length")
         length = int(length) if length and length.isdigit() else None
+        modified = _date(r.headers.get("Last-Modified"))
         if r.status == 206:
             got_start, total = _content_range_start_total(r.headers.get("Content-Range"))
             if got_start != start:
                 r.close()
                 raise FetchError(IO, "Content-Range does not start at the asked offset")
-            return Response(r, total, start=start)
-        return Response(r, length, start=0)
+            return Response(r, total, start=start, modified=modified)
+        return Response(r, length, start=0, modified=modified)
 
     def _open_ftp(self, url: str, timeout: float) -> Response:
         try:
@@ -254,7 +298,8 @@ def skip_to(resp: Response, offset: int, chunk: int = 1 << 16) -> None:
 def with_retries(action, retries: int, retry_wait_s: float):
     """Run ``action(attempt)`` until it succeeds, fails for good, or has been
     tried ``retries + 1`` times. Returns (result, attempts); a final failure
-    is re-raised with ``attempts`` set."""
+    is re-raised with ``attempts`` set. Between attempts it waits as long as
+    the server asks, and ``retry_wait_s`` at least."""
     attempt = 0
     while True:
         attempt += 1
@@ -262,11 +307,11 @@ def with_retries(action, retries: int, retry_wait_s: float):
             return action(attempt), attempt
         except Exception as e:
             error = as_fetch_error(e)
-            if not error.retryable or attempt > retries:
+            if not error.retryable or attempt > retries or error.wait > LONGEST_WAIT:
                 error.attempts = attempt
                 raise error from e
-        if retry_wait_s > 0:
-            time.sleep(retry_wait_s)
+        if (wait := max(retry_wait_s, error.wait)) > 0:
+            time.sleep(wait)
 
 
 def read_all(opener, url: str, *, retries: int = 4, retry_wait_s: float = 1.0,
@@ -293,13 +338,33 @@ def read_all(opener, url: str, *, retries: int = 4, retry_wait_s: float = 1.0,
     return with_retries(attempt, retries, retry_wait_s)
 
 
-def probe_length(opener, url: str, *, retries: int = 4, retry_wait_s: float = 1.0,
-                 timeout: float = 60.0, max_redirects: int = MAX_REDIRECTS):
-    """Advertised length without reading the payload. Returns (length, attempts)."""
+def probe(opener, url: str, *, retries: int = 4, retry_wait_s: float = 1.0,
+          timeout: float = 60.0, max_redirects: int = MAX_REDIRECTS) -> tuple[Response, int]:
+    """What a source says of a resource without its body being read. Returns
+    (closed response, attempts).
+
+    A server that refuses to give headers alone, or gives no length with them,
+    is asked as for the body, and the connection closed after the headers.
+    """
+    head = getattr(opener, "head", None)
 
     def attempt(_):
-        r = open_following(opener, url, 0, timeout, max_redirects, getattr(opener, "head", None))
+        try:
+            r = open_following(opener, url, 0, timeout, max_redirects, head)
+        except FetchError as e:
+            if head is None or e.kind != IO or e.retryable:
+                raise
+            r = open_following(opener, url, 0, timeout, max_redirects, partial(head, method="GET"))
         r.close()
-        return r.length
+        if r.length is None and head is not None:
+            r = open_following(opener, url, 0, timeout, max_redirects, partial(head, method="GET"))
+            r.close()
+        return r
 
     return with_retries(attempt, retries, retry_wait_s)
+
+
+def probe_length(opener, url: str, **options) -> tuple[int | None, int]:
+    """Advertised length without reading the payload. Returns (length, attempts)."""
+    response, attempts = probe(opener, url, **options)
+    return response.length, attempts

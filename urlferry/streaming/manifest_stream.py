@@ -23,7 +23,7 @@ from urlferry.functions.urls import clean_line, file_name, is_valid_url, unsafe_
 from urlferry.jobs import copy_table
 from urlferry.operators.state_table import merge_latest, read_current
 from urlferry.session import ship_package
-from urlferry.sinks import storage
+from urlferry.sinks.moves import move_files
 
 
 def line_kinds(lines: DataFrame) -> DataFrame:
@@ -108,35 +108,6 @@ def _contested(claims: DataFrame) -> DataFrame:
     )
 
 
-def _move_aside(names: DataFrame, output_dir: str, aside_dir: str) -> int:
-    """Move ``output_dir/<file_name>`` into ``aside_dir`` for every name of
-    ``names``; names whose file is absent are left alone. Runs in tasks."""
-    import pyarrow as pa
-
-    opts = storage.WriteOptions()
-
-    def run(batches):
-        fs, base = storage.resolve(output_dir, opts)
-        afs, abase = storage.resolve(aside_dir, opts)
-        made = False
-        n = 0
-        for batch in batches:
-            for name in batch.column("file_name").to_pylist():
-                src = storage.child(base, name)
-                (exists, _, is_dir), = storage.stat(fs, [src])
-                if not exists or is_dir:
-                    continue
-                if not made:
-                    afs.create_dir(abase, recursive=True)
-                    made = True
-                fs.move(src, storage.child(abase, name))
-                n += 1
-        yield pa.RecordBatch.from_pylist([{"n": n}], schema=pa.schema([("n", pa.int64())]))
-
-    got = names.select("file_name").mapInArrow(run, "n long").agg(F.sum("n")).collect()
-    return int(got[0][0] or 0)
-
-
 def copy_arriving(text_stream: DataFrame, output_dir: str, state_dir: str, checkpoint: str,
                   opener=None, trigger: dict | None = None, **copy_options) -> StreamingQuery:
     """Copy the URLs of manifests as they arrive, in resume mode, into one
@@ -168,7 +139,9 @@ def copy_arriving(text_stream: DataFrame, output_dir: str, state_dir: str, check
         earlier = everything.where(F.col("batch") < batch_id)
         was_free = earlier.join(_contested(earlier), "file_name", "left_anti").select("file_name").distinct()
         newly = contested.join(was_free, "file_name")
-        _move_aside(newly, output_dir, f"{state_dir}/contested/batch={batch_id}/attempt={attempt}")
+        aside = newly.select("file_name", F.lit(output_dir).alias("output_dir"),
+                             F.lit(f"{state_dir}/contested/batch={batch_id}/attempt={attempt}").alias("aside"))
+        move_files(aside, "aside", storage_options=copy_options.get("storage_options")).agg(F.count_if("moved")).collect()
         todo = mine.join(contested, "file_name", "left_anti").select(
             "url", F.lit(output_dir).alias("output_dir"), F.lit("resume").alias("mode"))
         copy_table(todo, (), opener, report_path=f"{state_dir}/reports/batch={batch_id}/attempt={attempt}",
