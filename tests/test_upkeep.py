@@ -14,6 +14,7 @@ from urlferry import mirror as MR
 from urlferry.functions.request_urls import ascii_url, request_url
 from urlferry.sinks import copy as CP
 from urlferry.sinks import packing as PK
+from urlferry.sinks import ranges as RG
 from urlferry.sinks import repair as RP
 from urlferry.sinks import storage
 from urlferry.sources import transport as T
@@ -178,3 +179,20 @@ def test_settings_name_the_stores(spark, tmp_path):
         assert storage.resolve(given, options)[1] == f"{tmp_path}/{want}"
     assert storage.s3_arguments({"fs.s3a.access.key": "made-up", "fs.s3a.endpoint": "http://store:9000", "fs.s3a.session.token": ""}) == {
         "access_key": "made-up", "scheme": "http", "endpoint_override": "store:9000"}
+
+
+@pytest.mark.parametrize("ranges", [True, False])
+def test_ranges_join_to_whole_files(spark, tmp_path, ranges):
+    sizes = {"none": 0, "one": 1, "full": 1000, "two": 1001, "many": 12_345}
+    opener = UnreliableOpener({f"http://a.test/{n}": BODY[:size] for n, size in sizes.items()}, ranges=ranges)
+    out = tmp_path / "out"
+    out.mkdir()
+    (out / "taken").write_bytes(b"x")
+    urls = spark.createDataFrame([(u,) for u in [*opener.bodies, "http://a.test/missing", "http://a.test/taken", "nonsense", None]], "url string")
+    got = {r.url.rpartition("/")[2]: r for r in RG.copy_in_ranges(urls, str(out), opener, range_bytes=1000, retries=0).collect()}
+    for name, size in sizes.items():
+        n = max(1, -(-size // 1000)) if ranges else 1
+        assert (got[name].status, got[name].n_ranges, got[name].final_bytes) == ("ok", n, size) and got[name].n_tasks >= min(2, n)
+        assert (out / name).read_bytes() == BODY[:size]
+    assert {n: got[n].error_kind for n in ("missing", "taken", "nonsense")} == {"missing": "not_found", "taken": "exists", "nonsense": "invalid_url"}
+    assert sorted(os.listdir(out)) == sorted([*sizes, "taken"]) and os.listdir(tmp_path) == ["out"]

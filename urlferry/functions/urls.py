@@ -6,6 +6,9 @@ Catalyst compiles them into whole-stage code and pushes projections through.
 
 from __future__ import annotations
 
+import re
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -60,6 +63,17 @@ def is_valid_url(c: ColumnOrName, allowed_schemes=DEFAULT_SCHEMES) -> Column:
     return F.coalesce(ok, F.lit(False))
 
 
+def can_be_fetched(url: str, allowed_schemes=DEFAULT_SCHEMES) -> bool:
+    """:func:`is_valid_url` of one URL, for code that runs inside tasks."""
+    scheme, colon, after = url.partition(":")
+    scheme = scheme.lower()
+    if not colon or scheme not in allowed_schemes or any(unicodedata.category(c)[0] == "Z" or unicodedata.category(c) == "Cc" for c in url):
+        return False
+    if scheme in AUTHORITY_SCHEMES:
+        return re.match("//[^/?#]", after) is not None
+    return after.startswith("/") if scheme == "file" else "!/" in after if scheme == "jar" else True
+
+
 def file_name(c: ColumnOrName) -> Column:
     """Destination name: drop trailing '/', then keep the text after the last
     '/'. Query strings, fragments, ports and escapes stay exactly as written."""

@@ -68,7 +68,7 @@ def _pump(resp: T.Response, out, limit: int | None = None) -> int:
     return n
 
 
-def _temporary(base: str, name: str) -> str:
+def temporary(base: str, name: str) -> str:
     digest = hashlib.md5(name.encode("utf-8")).hexdigest()
     return storage.child(base, f".{digest}.tmp-{uuid.uuid4().hex[:12]}")
 
@@ -82,7 +82,7 @@ def _remove_quietly(fs, path: str) -> None:
 
 def replace_file(fs, base: str, name: str, source, opts: storage.WriteOptions, length: int) -> None:
     """Replaces a file by the ``length`` bytes of ``source``, once all are written."""
-    tmp = _temporary(base, name)
+    tmp = temporary(base, name)
     try:
         with fs.open_output_stream(tmp, compression=None, buffer_size=opts.buffer_size) as out:
             n = _pump(source, out, length)
@@ -103,24 +103,31 @@ def _same(fs, a: str, b: str) -> bool:
     return False
 
 
+def put_in_place(fs, tmp: str, final: str, replace: bool) -> None:
+    """Gives a finished temporary file its name. Unless it may ``replace``
+    files, one that is there already stays, and must hold the same bytes."""
+    (exists, _, is_dir), = storage.stat(fs, [final])
+    if replace or not exists:
+        fs.move(tmp, final)
+    elif is_dir or not _same(fs, tmp, final):
+        raise T.FetchError(T.EXISTS, "target has appeared since the plan")
+    else:
+        fs.delete_file(tmp)
+
+
 def _write_whole(fs, base, name, url, opener, opts, timeout, max_redirects, replace=True):
     """One attempt of a whole-file write through a temporary name. Unless it
     may ``replace`` files, one that has appeared under the name since the plan
     stays, and is an error unless an earlier run of this task wrote it."""
     final = storage.child(base, name)
-    tmp = _temporary(base, name)
+    tmp = temporary(base, name)
     resp = T.open_following(opener, url, 0, timeout, max_redirects)
     try:
         with fs.open_output_stream(tmp, compression=None, buffer_size=opts.buffer_size) as out:
             n = _pump(resp, out)
         if resp.length is not None and n < resp.length:
             raise T.FetchError(T.SHORT_READ, f"got {n} of {resp.length} bytes")
-        if not replace and storage.stat(fs, [final])[0][0]:
-            if storage.stat(fs, [final])[0][2] or not _same(fs, tmp, final):
-                raise T.FetchError(T.EXISTS, "target has appeared since the plan")
-            fs.delete_file(tmp)
-            return n
-        fs.move(tmp, final)
+        put_in_place(fs, tmp, final, replace)
         return n
     except BaseException:
         _remove_quietly(fs, tmp)
@@ -156,7 +163,7 @@ def _append_tail(fs, base, name, url, opener, opts, timeout, max_redirects):
 def _rewrite_with_tail(fs, base, name, final, k, resp, opts):
     """Resume on storage without append: existing prefix plus the new tail
     into a temporary object, then moved over the target."""
-    tmp = _temporary(base, name)
+    tmp = temporary(base, name)
     try:
         with fs.open_output_stream(tmp, compression=None, buffer_size=opts.buffer_size) as out:
             if k:
