@@ -200,7 +200,9 @@ def drop_contaminated(df: DataFrame, benchmark: DataFrame, text_col: str = "text
                       item_text_col: str = "text") -> DataFrame:
     """The rows of ``df``, all columns, whose text holds no window of a benchmark item."""
     rows, found, _ = _scan(df, benchmark, text_col, item_col, item_text_col, [F.struct("*").alias("row")])
-    return rows.join(found.select("row_no").distinct(), "row_no", "left_anti").select("row.*")
+    # Stored first, so that Spark knows their size: where few rows go, the texts needn't be shuffled.
+    dropped = materialize(found.select("row_no").distinct(), "contaminated-rows")
+    return rows.join(dropped, "row_no", "left_anti").select("row.*")
 
 
 def document_contamination_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -259,7 +259,9 @@ def keep_one_each(df: DataFrame, shingle: int, distance: int, id_col: str = "doc
     place = F.struct(F.col(f"row.`{id_col}`").isNull().alias("unnamed"), F.col(f"row.`{id_col}`").alias("id"), "row_no")
     prints = materialize(docs.groupBy("print").agg(F.min(place).alias("first")), "distinct-fingerprints")
     kept = _component_roots(prints, distance).join(prints, "print").groupBy("root").agg(F.min("first").alias("first"))
-    return docs.join(kept.select(F.col("first.row_no").alias("row_no")), "row_no", "left_semi").select("row.*")
+    # Stored first, so that Spark knows their size: where few rows go, the texts needn't be shuffled.
+    dropped = materialize(docs.select("row_no").join(kept.select(F.col("first.row_no").alias("row_no")), "row_no", "left_anti"), "near-duplicates")
+    return docs.join(dropped, "row_no", "left_anti").select("row.*")
 
 
 #: Shingle length and distance at which documents count as copies of each other.
