@@ -5,14 +5,17 @@ from __future__ import annotations
 
 import gzip
 import hashlib
+import io
 import os
+import zipfile
 
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from urlferry import jobs as J
 from tests.openers import CutOpener, FlakyOpener, HttpStatusOpener, MemoryOpener
+from urlferry import jobs as J
+from urlferry.sources import transport as T
 
 
 def _body(n: int, seed: int = 7) -> bytes:
@@ -343,3 +346,58 @@ def test_dots_are_no_entries(spark, workdir):
     os.makedirs(os.path.join(workdir, "sub"))
     df = spark.createDataFrame([(workdir, n) for n in (".", "..", "sub", None)], "output_dir string, file_name string")
     assert {r.file_name: r.dest_exists for r in destination_status(df).collect()} == {".": False, "..": False, "sub": True, None: None}
+
+
+class CountedOrigin(MemoryOpener):
+    """Counts the bytes read from the bodies it serves."""
+
+    read = 0
+
+    def open(self, url, start=0, timeout=60.0, hop=0):
+        reply, origin = super().open(url, start, timeout, hop), self
+
+        class Counted(io.BytesIO):
+            def read(self, n=-1):
+                data = super().read(n)
+                origin.read += len(data)
+                return data
+
+        reply.stream = Counted(reply.stream.read())
+        return reply
+
+
+def zipped(members: dict[str, bytes]) -> bytes:
+    out = io.BytesIO()
+    with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as archive:
+        for name, data in members.items():
+            archive.writestr(name, data)
+    return out.getvalue()
+
+
+def test_members_are_read_without_the_rest_of_their_archive():
+    costs = []
+    for size in (10, 300_000):
+        members = {"a": b"first" * 100, "big": os.urandom(size), "deep/b.csv": b"x,y\n" * 50_000, "empty": b""}
+        origin = CountedOrigin({"http://h.test/z.zip": zipped(members)})
+        opener = T.ArchiveMembers(origin)
+        for name in ("a", "deep/b.csv", "empty"):
+            assert T.read_all(opener, f"jar:http://h.test/z.zip!/{name}", retries=0) == (members[name], 1)
+            assert T.probe_length(opener, f"jar:http://h.test/z.zip!/{name}", retries=0)[0] == len(members[name])
+        costs.append(origin.read)
+    assert costs[0] == costs[1]
+
+
+def test_members_come_from_servers_without_ranges_too():
+    data = zipped({"a": b"first", "b": b"second" * 1000})
+    opener = T.ArchiveMembers(MemoryOpener({"http://h.test/z.zip": data, "http://h.test/bad.zip": b"no archive", "http://h.test/f": b"plain"}, ignore_range=True))
+    assert T.read_all(opener, "jar:http://h.test/z.zip!/b", retries=0)[0] == b"second" * 1000
+    assert T.read_all(opener, "http://h.test/f", retries=0)[0] == b"plain"
+    for url, kind in (("jar:http://h.test/z.zip!/c", "not_found"), ("jar:http://h.test/none.zip!/a", "not_found"), ("jar:http://h.test/bad.zip!/a", "io")):
+        with pytest.raises(T.FetchError) as failed:
+            T.read_all(opener, url, retries=0)
+        assert failed.value.kind == kind
+
+
+def test_members_of_archives_on_disk(tmp_path):
+    (tmp_path / "z.zip").write_bytes(zipped({"dir/a.txt": b"first"}))
+    assert T.read_all(T.UrlOpener(), f"jar:file:{tmp_path}/z.zip!/dir/a.txt", retries=0)[0] == b"first"

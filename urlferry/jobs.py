@@ -92,6 +92,7 @@ def copy_table(df: DataFrame, keys: Sequence[str] = (), opener=None, *, retries:
         todo = SP.spread_exact(todo, files_per_task, order=keys + ["url"]).drop("idx")
     else:
         todo = SP.spread_hash(todo, "dest_path", n_tasks or default_tasks(spark))
+    todo = todo.sortWithinPartitions("url")  # members of one archive follow each other, so that its directory is read once
     defaults = storage.WriteOptions(buffer_size, block_size, replication, storage_options)
     copied = CP.copy_planned(todo, opener, defaults=defaults, **kw).drop("dest_exists", "dest_is_dir")
     not_copied = plan.where(~F.col("action").isin(*TP.TRANSFER_ACTIONS) | F.col("action").isNull())

@@ -19,13 +19,12 @@ from __future__ import annotations
 import http.client
 import io
 import os
-import shutil
-import tempfile
 import time
 import urllib.error
 import urllib.parse
 import urllib.request
 import zipfile
+from bisect import bisect_right
 from datetime import datetime, timezone
 from email.utils import parsedate_to_datetime
 from functools import partial
@@ -161,30 +160,36 @@ class UrlOpener:
     """Standard-library transport for http, https, ftp, file and jar URLs.
 
     Byte ranges: http asks with ``Range`` and trusts only a 206 whose
-    ``Content-Range`` starts at the offset; file and jar seek or skip
-    locally. Payloads are never decoded (no ``Accept-Encoding`` is sent).
+    ``Content-Range`` starts at the offset; files are opened there. Members of
+    archives (jar) are read as :class:`ArchiveMembers` does. Payloads are never
+    decoded (no ``Accept-Encoding`` is sent).
     """
 
+    #: ``open`` takes an ``end``, so that a server sends no more than is read.
+    takes_end = True
+
     def __init__(self, user_agent: str = "urlferry"):
         self.user_agent = user_agent
+        self.archives = ArchiveMembers(self)
 
-    def open(self, url: str, start: int = 0, timeout: float = 60.0, hop: int = 0) -> Response:
+    def open(self, url: str, start: int = 0, timeout: float = 60.0, hop: int = 0, end: int | None = None) -> Response:
         scheme = url.split(":", 1)[0].lower()
         if scheme == "file":
             return self._open_file(url, start)
         if scheme == "jar":
-            return self._open_jar(url, start, timeout)
+            return self.archives.open(url, start, timeout, hop)
         if scheme in ("http", "https"):
-            return self._open_http(url, start, timeout)
+            return self._open_http(url, start, timeout, end=end)
         if scheme == "ftp":
             return self._open_ftp(url, timeout)
         raise FetchError(IO, f"unsupported scheme: {scheme}", retryable=False)
 
     def head(self, url: str, start: int = 0, timeout: float = 60.0, hop: int = 0, method: str = "HEAD") -> Response:
         """Like ``open``, for what the headers say: http is asked with ``method``, and no body is read."""
-        if url.split(":", 1)[0].lower() in ("http", "https"):
+        scheme = url.split(":", 1)[0].lower()
+        if scheme in ("http", "https"):
             return self._open_http(url, 0, timeout, method)
-        return self.open(url, start, timeout, hop)
+        return self.archives.head(url, start, timeout, hop) if scheme == "jar" else self.open(url, start, timeout, hop)
 
     def _open_file(self, url: str, start: int) -> Response:
         path = urllib.request.url2pathname(urllib.parse.urlsplit(url).path)
@@ -198,33 +203,12 @@ class UrlOpener:
         f.seek(min(start, status.st_size))
         return Response(f, status.st_size, start=min(start, status.st_size), modified=datetime.fromtimestamp(status.st_mtime, timezone.utc))
 
-    def _open_jar(self, url: str, start: int, timeout: float) -> Response:
-        inner, sep, entry = url[4:].partition("!/")
-        if not sep:
-            raise FetchError(IO, "jar URL without '!/'", retryable=False)
-        outer = open_following(self, inner, 0, timeout)
-        stream = outer.stream
-        if not (hasattr(stream, "seekable") and stream.seekable()):
-            stream = tempfile.TemporaryFile()  # an archive is read from its end; gone once closed
-            shutil.copyfileobj(outer.stream, stream)
-            outer.close()
-        try:
-            archive = zipfile.ZipFile(stream)
-            try:
-                info = archive.getinfo(entry)
-            except KeyError as e:
-                raise FetchError(NOT_FOUND, f"no entry {entry}") from e
-            return Response(archive.open(info), info.file_size, start=0)
-        except zipfile.BadZipFile as e:
-            outer.close()
-            raise FetchError(IO, str(e), retryable=False) from e
-
-    def _open_http(self, url: str, start: int, timeout: float, method: str = "GET") -> Response:
+    def _open_http(self, url: str, start: int, timeout: float, method: str = "GET", end: int | None = None) -> Response:
         url = request_url(url)
         req = urllib.request.Request(url, method=method, headers={"User-Agent": self.user_agent,
                                                    "Accept-Encoding": "identity"})
-        if start > 0:
-            req.add_header("Range", f"bytes={start}-")
+        if start > 0 or end is not None:
+            req.add_header("Range", f"bytes={start}-" + ("" if end is None else str(end - 1)))
         opener = urllib.request.build_opener(_NoRedirect)
         try:
             r = opener.open(req, timeout=timeout)
@@ -265,6 +249,130 @@ class UrlOpener:
         return Response(r, int(length) if length and length.isdigit() else None, start=0)
 
 
+class RemoteFile:
+    """A remote file that can be read at any place, for readers that seek.
+
+    Reading on from where the last read ended goes on with the same request.
+    No request goes past ``end``, which the reader sets to where it will stop,
+    as long as the opener can be told; nothing is read ahead. A server that
+    ignores byte ranges is read from the start and the bytes before the place
+    discarded.
+    """
+
+    def __init__(self, opener, url: str, length: int, timeout: float):
+        self.opener, self.url, self.length, self.timeout = opener, url, length, timeout
+        self.end, self.place, self.reply, self.reply_end = length, 0, None, 0
+
+    def seekable(self) -> bool:
+        return True
+
+    def tell(self) -> int:
+        return self.place
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        self.place = max(0, offset + {io.SEEK_SET: 0, io.SEEK_CUR: self.place, io.SEEK_END: self.length}[whence])
+        return self.place
+
+    def release(self) -> None:
+        """Ends the request that is open."""
+        if self.reply is not None:
+            self.reply.close()
+            self.reply = None
+
+    def read(self, n: int = -1) -> bytes:
+        left = max(0, self.length - self.place)
+        left = left if n is None or n < 0 else min(n, left)
+        if left and (self.reply is None or self.reply.start != self.place or self.place + left > self.reply_end):
+            self.release()
+            self.reply_end = max(self.end, self.place + left)
+            ask = partial(self.opener.open, end=self.reply_end) if getattr(self.opener, "takes_end", False) else None
+            self.reply = open_following(self.opener, self.url, self.place, self.timeout, ask=ask)
+            skip_to(self.reply, self.place)
+        parts = []
+        while left:
+            data = self.reply.read(left)
+            if not data:
+                self.release()
+                raise FetchError(SHORT_READ, f"the archive ended at byte {self.place} of {self.length}")
+            parts.append(data)
+            left -= len(data)
+            self.place += len(data)
+            self.reply.start = self.place
+        return b"".join(parts)
+
+
+class _Member:
+    """The unpacked bytes of a member; closing it ends the request for them."""
+
+    def __init__(self, stream, file: RemoteFile):
+        self.read, self.stream, self.file = stream.read, stream, file
+
+    def close(self) -> None:
+        self.stream.close()
+        self.file.release()
+
+
+class ArchiveMembers:
+    """An opener that reads ``jar:ARCHIVE_URL!/MEMBER`` out of ZIP archives that
+    ``opener`` serves, and hands other URLs on to it.
+
+    Only the directory of an archive and the members asked for are fetched, by
+    byte range, and nothing is stored on disk. The directory of the last
+    archive is kept, so members of one archive should follow each other.
+    """
+
+    def __init__(self, opener):
+        self.opener = opener
+        self.last: tuple[str, RemoteFile, zipfile.ZipFile, list[int]] | None = None
+
+    def __getstate__(self):
+        return {"opener": self.opener, "last": None}
+
+    def _find(self, url: str, timeout: float) -> tuple[RemoteFile, zipfile.ZipFile, zipfile.ZipInfo]:
+        archive_url, mark, member = url[4:].partition("!/")
+        if not mark:
+            raise FetchError(IO, "jar URL without '!/'", retryable=False)
+        if self.last is None or self.last[0] != archive_url:
+            self.last = None
+            length, _ = probe_length(self.opener, archive_url, retries=0, timeout=timeout)
+            if length is None:
+                raise FetchError(IO, "the archive has no known length", retryable=False)
+            file = RemoteFile(self.opener, archive_url, length, timeout)
+            try:
+                archive = zipfile.ZipFile(file)
+            except zipfile.BadZipFile as e:
+                raise FetchError(IO, str(e), retryable=False) from e
+            finally:
+                file.release()
+            self.last = archive_url, file, archive, sorted([i.header_offset for i in archive.infolist()] + [archive.start_dir])
+        _, file, archive, starts = self.last
+        try:
+            info = archive.getinfo(member)
+        except KeyError as e:
+            raise FetchError(NOT_FOUND, f"no entry {member}") from e
+        file.end = starts[min(bisect_right(starts, info.header_offset), len(starts) - 1)]
+        return file, archive, info
+
+    def open(self, url: str, start: int = 0, timeout: float = 60.0, hop: int = 0) -> Response:
+        if url[:4].lower() != "jar:":
+            return self.opener.open(url, start=start, timeout=timeout, hop=hop)
+        file, archive, info = self._find(url, timeout)
+        try:
+            return Response(_Member(archive.open(info), file), info.file_size)
+        except Exception as e:
+            file.release()
+            self.last = None  # the archive may have changed since its directory was read
+            if isinstance(e, (zipfile.BadZipFile, NotImplementedError, RuntimeError)):
+                raise FetchError(IO, str(e), retryable=False) from e
+            raise
+
+    def head(self, url: str, start: int = 0, timeout: float = 60.0, hop: int = 0, method: str = "HEAD") -> Response:
+        if url[:4].lower() != "jar:":
+            head = getattr(self.opener, "head", None)
+            return head(url, start=start, timeout=timeout, hop=hop, method=method) if head else self.opener.open(url, start=start, timeout=timeout, hop=hop)
+        return Response(length=self._find(url, timeout)[2].file_size)
+
+
 def open_following(opener, url: str, start: int = 0, timeout: float = 60.0,
                    max_redirects: int = MAX_REDIRECTS, ask=None) -> Response:
     """Open ``url``, following redirects; a cycle or more than
