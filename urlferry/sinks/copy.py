@@ -94,6 +94,34 @@ def replace_file(fs, base: str, name: str, source, opts: storage.WriteOptions, l
         raise
 
 
+def fetch_hashed(fs, path: str, url: str, opener, algorithm: str, timeout: float, max_redirects: int) -> tuple[int, str]:
+    """Writes what a URL serves to ``path``: (length, hex digest). A failure leaves no file there."""
+    resp, digest, n = T.open_following(opener, url, 0, timeout, max_redirects), hashlib.new(algorithm), 0
+    try:
+        with fs.open_output_stream(path, compression=None) as out:
+            while data := resp.read(CHUNK):
+                out.write(data)
+                digest.update(data)
+                n += len(data)
+        if resp.length is not None and n < resp.length:
+            raise T.FetchError(T.SHORT_READ, f"got {n} of {resp.length} bytes")
+        return n, digest.hexdigest()
+    except BaseException:
+        _remove_quietly(fs, path)
+        raise
+    finally:
+        resp.close()
+
+
+def file_digest(fs, path: str, algorithm: str) -> str:
+    """The hex digest of a stored file."""
+    digest = hashlib.new(algorithm)
+    with fs.open_input_stream(path, compression=None) as f:
+        while data := f.read(CHUNK):
+            digest.update(data)
+    return digest.hexdigest()
+
+
 def _same(fs, a: str, b: str) -> bool:
     """Whether two files hold the same bytes."""
     with fs.open_input_stream(a, compression=None) as x, fs.open_input_stream(b, compression=None) as y:
