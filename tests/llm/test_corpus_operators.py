@@ -157,15 +157,15 @@ def test_vector_search_recall_and_odd_vectors(spark):
     df = spark.createDataFrame([(*r, 0, "x") for r in rows + odd], "vec_id long, embedding array<double>, cell int, vector string")
     query = F.col("vec_id") % 20 == 0
     exact = vectors @ vectors.T
-    for share, least in ((1.0, 1.0), (vector_search.SHARE, 0.85)):
+    for recall, least in ((1.0, 1.0), (vector_search.RECALL, 0.9)):
         found: dict[int, list] = {}
-        for r in vector_search.nearest_vectors(df, query, 10, share=share).orderBy("query_id", "rank").collect():
+        for r in vector_search.nearest_vectors(df, query, 10, recall=recall).orderBy("query_id", "rank").collect():
             assert r.score == pytest.approx(exact[r.query_id, r.vec_id])
             found.setdefault(r.query_id, []).append(r.vec_id)
         assert set(found) == set(range(0, 600, 20))
         best = {q: [i for i in np.lexsort((np.arange(600), -exact[q].round(9))) if i != q][:10] for q in found}
         assert np.mean([len(set(found[q]) & set(best[q])) / 10 for q in found]) >= least
-        if share == 1:
+        if recall == 1:
             assert found == best
     assert vector_search.nearest_vectors(df.limit(0), query, 10).count() == 0
     assert vector_search.nearest_vectors(df.where("vec_id < 3"), query, 10).count() == 2
