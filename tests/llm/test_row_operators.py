@@ -6,6 +6,7 @@ All URLs, chat turns, credentials and pages here are made up for the tests.
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 import time
 
@@ -175,3 +176,31 @@ def test_long_lists_of_secrets_take_time_in_proportion():
     assert len(secret_scan.find_spans("\n".join(digests), allowed)) == len(digests)
     assert secret_scan.find_spans("/".join(f"theword/{d[:22].upper()}" for d in digests), allowed)
     assert time.process_time() - began < 15
+
+
+def slow_verdict(url: str | None) -> tuple:
+    """Every rule is tried on the URL, and the longest that fits decides."""
+    rest = url.split("://", 1)[1] if url and "://" in url else ""
+    host = re.match("[^/?#]*", rest)[0]
+    path = re.match("[^?#]*", rest[len(host):])[0]
+    host = re.sub("[A-Z]", lambda m: m[0].lower(), host)
+    fits = []
+    for line in url_filter.PAGE_RULES.split("\n"):
+        if line:
+            action, rule = line.split()
+            of, _, prefix = rule.partition("/")
+            if f".{host}".endswith(f".{of}") and path.startswith(f"/{prefix}"):
+                fits.append((len(rule), rule, action))
+    return (host, path, *max(fits)[1:]) if fits else (host, path, None, "allow")
+
+
+def test_verdicts_equal_those_of_trying_every_rule(spark):
+    rng = random.Random(4)  # the URLs are made up for the test
+    urls = [None, "", "example.net/en/", "x://", "http://NET", "http://net/", "http://É.net/en/", "http://.net/x", "http://a..org/fr/x"]
+    for _ in range(1500):
+        host = ".".join(rng.choices(["example", "net", "com", "org", "www", "Net", "xnet"], k=rng.randint(1, 4)))
+        urls.append(f"http://{host}" + "".join(rng.choices(["/", "en", "de", "fr", "/en/", "/de/", "/fr/", "?", "#", "x"], k=rng.randint(0, 5))))
+    df = spark.createDataFrame([(u,) for u in urls], "url string")
+    got = url_filter.judge_urls(df, url_filter.parse_rules(spark, url_filter.PAGE_RULES)).collect()
+    assert sorted((r.url or "", r.host, r.path, str(r.rule), r.verdict) for r in got) == sorted(
+        (u or "", h, p, str(rule), v) for u in urls for h, p, rule, v in [slow_verdict(u)])
