@@ -113,8 +113,8 @@ def best_in_block(queries: pd.DataFrame, entries: pd.DataFrame, k: int, shape: t
             near = np.flatnonzero((row >= bound - 1e-12 * max(1.0, abs(bound)) if np.isfinite(bound) else row > -np.inf))
             exact = (vectors[near] * query).sum(axis=1)  # summed alike for equal vectors, so that ties are ties
             chosen = np.lexsort((ids[near], -exact))[:k]
-            out.append(pd.DataFrame({"row": number, "query_id": query_id, "vec_id": ids[near][chosen], "score": exact[chosen]}))
-    return pd.concat(out, ignore_index=True)
+            out.append((np.full(len(chosen), number), np.full(len(chosen), query_id), ids[near][chosen], exact[chosen]))
+    return pd.DataFrame(dict(zip(("row", "query_id", "vec_id", "score"), map(np.concatenate, zip(*out)))))
 
 
 def vectors_wanted(entries: DataFrame, halves: list[np.ndarray], counts: np.ndarray, k: int, recall: float) -> int:
