@@ -70,6 +70,16 @@ def test_secrets_of_each_kind(spark):
     assert sorted(map(str, (r.text for r in secret_scan.mask_secrets(df).collect()))) == ["None", "None", "api_key = '[secret]' and token: abc"]
 
 
+def test_listed_secrets_are_whole_matches(spark, tmp_path):
+    texts = ["my api_key = 'abc123', AKIA" + "A1" * 8, "é Password:secret1 token=" + "0a1b2c3d" * 3, None]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r.doc_id: r for r in secret_scan.document_secrets_from_tables(spark, str(tmp_path)).collect()}
+    listed = ["assign:3:20,access:23:43", "assign:2:18,assign:19:49,hex:25:49", ""]
+    assert [(r.n_assign, r.n_access, r.n_hex) for _, r in sorted(got.items())] == [(1, 1, 0), (2, 0, 1), (0, 0, 0)]
+    for i, spans in enumerate(listed):
+        assert got[i].spans == spans and got[i].base_sha256 == hashlib.sha256(spans.encode()).hexdigest()
+
+
 def test_entropy_is_that_of_the_best_window():
     from collections import Counter
     from math import isclose, log2

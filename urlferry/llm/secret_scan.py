@@ -75,18 +75,23 @@ def highest_entropy(text: str, window: int) -> float:
     return best
 
 
-def find_spans(text: str | None, allowed: re.Pattern) -> list[tuple[str, int, int]]:
-    """Secrets of one text as (kind, start, end), by start and then kind."""
+def find_spans(text: str | None, allowed: re.Pattern, with_names: bool = False) -> list[tuple[str, int, int]]:
+    """Secrets of one text as (kind, start, end), by start and then kind.
+
+    An assigned secret's span is its value, or reaches from its name to the
+    end of the value if ``with_names``.
+    """
     if not text:
         return []
     lower, long_run = text.lower(), LONG_RUN.search(text)
     if not long_run and not any(w in lower for w in ASSIGNED):
         return []
-    found = []
+    found, names = [], {}
     for kind, pattern, group, least in FORMATS if long_run else FORMATS[:1]:
         for m in pattern.finditer(text):
             if m.end(group) - m.start(group) >= least:
                 found.append((m.start(group), KINDS.index(kind), m.end(group)))
+                names[found[-1]] = m.start(), KINDS.index(kind), m.end()
     for kind, pattern, window, least in CLASSES if long_run else ():
         known = _merged((start, end) for start, _, end in found)  # runs of one class don't overlap
         for m in pattern.finditer(text):
@@ -98,6 +103,8 @@ def find_spans(text: str | None, allowed: re.Pattern) -> list[tuple[str, int, in
                     run = text[s:e]
                     if e - s >= window and _is_mixed(run) and not allowed.fullmatch(run) and highest_entropy(run, window) >= least:
                         found.append((s, KINDS.index(kind), e))
+    if with_names:
+        found = [names.get(span, span) for span in found]
     return [(KINDS[k], start, end) for start, k, end in sorted(found)]
 
 
@@ -171,19 +178,21 @@ def allow_list(patterns: tuple[str, ...]) -> re.Pattern:
     return re.compile("|".join(f"(?:{p})" for p in patterns) or r"(?!)", re.ASCII | re.DOTALL)
 
 
-def secret_spans(text: Column, allowed: tuple[str, ...] = ALLOWED) -> Column:
+def secret_spans(text: Column, allowed: tuple[str, ...] = ALLOWED, with_names: bool = False) -> Column:
     """Secrets of a text column as an array of (kind, start, end).
 
     Positions count code points, the end exclusive. Matches of a known format
     are always reported; the allow list only suppresses high-entropy runs. Of a
     run that overlaps a reported secret, what lies beside it is measured. Null and empty texts have
-    no spans.
+    no spans. An assigned secret's span begins at its value, or at the name
+    before it if ``with_names``.
     """
     allow = allow_list(allowed)
 
     def spans(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
-            yield pd.Series([[{"kind": k, "start": s, "end": e} for k, s, e in find_spans(t, allow)] for t in texts], dtype=object)
+            yield pd.Series([[{"kind": k, "start": s, "end": e} for k, s, e in find_spans(t, allow, with_names)]
+                             for t in texts], dtype=object)
 
     return F.pandas_udf(spans, SPANS)(text)
 
@@ -219,11 +228,12 @@ def mask_text(text: str | None, spans: list[tuple[str, int, int]], mask: str) ->
 def document_secrets_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: secrets of each known format, and the spans found.
 
-    ``spans`` lists every span as ``kind:start:end``; ``base_sha256`` is the
-    digest of the same list for the known formats alone.
+    ``spans`` lists every span as ``kind:start:end``, an assigned secret's
+    from its name on; ``base_sha256`` is the digest of the same list for the
+    known formats alone.
     """
     ship_package(spark)
-    docs = read_table(spark, tables_dir, "documents").select("doc_id", secret_spans(F.col("text")).alias("found"))
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", secret_spans(F.col("text"), with_names=True).alias("found"))
     known = F.filter("found", lambda s: s["kind"].isin(*[k for k, *_ in FORMATS]))
 
     def listed(spans: Column) -> Column:
