@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from urlferry.functions.urls import clean_line, file_name, is_valid_url, unsafe_name_reason, url_scheme
 from urlferry.jobs import copy_table
 from urlferry.operators.state_table import merge_latest, read_current
-from urlferry.session import ship_package
+from urlferry.session import materialize, ship_package
 from urlferry.sinks.moves import move_files
 
 
@@ -108,6 +108,16 @@ def _contested(claims: DataFrame) -> DataFrame:
     )
 
 
+def _contested_since(claims: DataFrame, batch_id: int) -> DataFrame:
+    """Names claimed by more than one distinct URL, with ``n_before``, the
+    number of those that claimed the name in earlier batches."""
+    first = claims.groupBy("file_name", "url").agg(F.min("batch").alias("first"))
+    return (
+        first.groupBy("file_name").agg(F.count("*").alias("n"), F.count_if(F.col("first") < batch_id).alias("n_before"))
+        .where(F.col("n") > 1).select("file_name", "n_before")
+    )
+
+
 def copy_arriving(text_stream: DataFrame, output_dir: str, state_dir: str, checkpoint: str,
                   opener=None, trigger: dict | None = None, **copy_options) -> StreamingQuery:
     """Copy the URLs of manifests as they arrive, in resume mode, into one
@@ -135,14 +145,11 @@ def copy_arriving(text_stream: DataFrame, output_dir: str, state_dir: str, check
         _claims(batch).write.mode("errorifexists").parquet(mine_path)
         mine = spark.read.parquet(mine_path)
         everything = spark.read.parquet(f"{state_dir}/claims").where(F.col("batch") <= batch_id)
-        contested = _contested(everything.join(mine.select("file_name").distinct(), "file_name"))
-        earlier = everything.where(F.col("batch") < batch_id)
-        was_free = earlier.join(_contested(earlier), "file_name", "left_anti").select("file_name").distinct()
-        newly = contested.join(was_free, "file_name")
-        aside = newly.select("file_name", F.lit(output_dir).alias("output_dir"),
+        contested = materialize(_contested_since(everything.join(mine.select("file_name").distinct(), "file_name"), batch_id), "contested")
+        aside = contested.where("n_before = 1").select("file_name", F.lit(output_dir).alias("output_dir"),
                              F.lit(f"{state_dir}/contested/batch={batch_id}/attempt={attempt}").alias("aside"))
         move_files(aside, "aside", storage_options=copy_options.get("storage_options")).agg(F.count_if("moved")).collect()
-        todo = mine.join(contested, "file_name", "left_anti").select(
+        todo = mine.join(contested.select("file_name"), "file_name", "left_anti").select(
             "url", F.lit(output_dir).alias("output_dir"), F.lit("resume").alias("mode"))
         copy_table(todo, (), opener, report_path=f"{state_dir}/reports/batch={batch_id}/attempt={attempt}",
                    **copy_options)
