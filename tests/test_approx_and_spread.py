@@ -173,3 +173,16 @@ def test_positions_are_dense_with_columns_outside_the_order(spark):
     got = SP.global_index(df, ["url"]).agg(F.count("*"), F.count_distinct("idx"), F.min("idx"), F.max("idx")).first()
     assert tuple(got) == (400_000, 400_000, 0, 399_999)
     assert SP.partition_stats(SP.spread_exact(df, 1000)).first().max_rows == 1000
+
+
+def test_partitions_are_counted_by_few_tasks(spark):
+    spread = SP.spread_exact(spark.range(800).select(F.col("id").cast("string").alias("url")), 2)
+    spark.sparkContext.setJobGroup("partition-counts", "count")
+    try:
+        found = SP.partition_stats(spread).first()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert (found.n_urls, found.n_partitions, found.max_rows) == (800, 400, 2)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [s for job in tracker.getJobIdsForGroup("partition-counts") for s in tracker.getJobInfo(job).stageIds]
+    assert stages and all(info.numTasks < 400 for s in stages if (info := tracker.getStageInfo(s)))
