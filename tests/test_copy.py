@@ -401,3 +401,24 @@ def test_members_come_from_servers_without_ranges_too():
 def test_members_of_archives_on_disk(tmp_path):
     (tmp_path / "z.zip").write_bytes(zipped({"dir/a.txt": b"first"}))
     assert T.read_all(T.UrlOpener(), f"jar:file:{tmp_path}/z.zip!/dir/a.txt", retries=0)[0] == b"first"
+
+
+def test_manifest_folders_are_listed_together(spark, workdir):
+    folders = [os.path.join(workdir, f"batch_{i:02}") for i in range(40)]
+    for folder in folders:
+        os.makedirs(folder)
+        with open(f"{folder}/list.txt", "w") as f:
+            f.write("http://h/a\n")
+
+    class Listings:
+        n = 0
+
+        @property
+        def read(self):
+            self.n += 1
+            return spark.read
+
+    whole, partly = Listings(), Listings()
+    assert len(J.manifest_files(whole, [f"{f}/*" for f in folders])) == 40 and whole.n == 1
+    folders[7] = "/no/such/folder"
+    assert len(J.manifest_files(partly, [f"{f}/*" for f in folders])) == 39 and partly.n < 20
